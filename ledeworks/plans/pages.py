@@ -18,6 +18,17 @@ from ledeworks.sources import records as rec
 from ledeworks.sources.tables import raw_records
 
 
+# Reference SQL (DuckDB) for the record-level jobs, over a view page_xml.
+NULL_RECORD_FILTER_SQL = """
+SELECT dump_file, byte_offset, landed_at, value FROM page_xml WHERE value IS NOT NULL
+"""
+
+RECORD_DEDUP_SQL = """
+SELECT dump_file, byte_offset, any_value(landed_at) AS landed_at, any_value(value) AS value
+FROM page_xml GROUP BY dump_file, byte_offset
+"""
+
+
 def _parsed(spark: SparkSession, base: str, keep_value: bool = False) -> DataFrame:
     return rec.parse_records(raw_records(spark, base), keep_value=keep_value)
 
