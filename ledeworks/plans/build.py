@@ -32,7 +32,7 @@ from ledeworks.operators import vocabulary as voc
 from ledeworks.operators.lemmas import Lemmatizer, export_lemmas, lemmatize_pages, stop_word_list
 from ledeworks.sources import records as rec
 from ledeworks.sources.dump import scan_dump
-from ledeworks.sources.tables import read_table
+from ledeworks.sources.tables import spread
 from ledeworks.sources.textfile import write_single_text_file
 
 MANIFEST = "_build.json"
@@ -131,7 +131,7 @@ def raw_input(spark: SparkSession, options: BuildOptions) -> DataFrame:
             "dump_file", F.lit(None).cast("bigint").alias("byte_offset"),
             F.lit(None).cast("timestamp").alias("landed_at"), "value",
         )
-    return spark.read.parquet(options.input).select("dump_file", "byte_offset", "landed_at", "value")
+    return spread(spark.read.parquet(options.input).select("dump_file", "byte_offset", "landed_at", "value"))
 
 
 def parse_to_pages(spark: SparkSession, options: BuildOptions) -> DataFrame:

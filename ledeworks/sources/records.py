@@ -68,7 +68,10 @@ def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
         *(["value"] if keep_value else []),
         value.isNull().alias("_null"),
         value.rlike("\\A\\s*+<page[\\s>]").alias("_page_root"),
-        F.from_xml(value, RECORD_SCHEMA, XML_OPTIONS).alias("x"),
+        # A generator around the parse: filters on parsed fields cannot be
+        # pushed below it, so Catalyst never copies the parse into them and
+        # each record is parsed exactly once.
+        F.inline(F.array(F.struct(F.from_xml(value, RECORD_SCHEMA, XML_OPTIONS).alias("x")))),
     )
     rev = F.col("x.revision")
     text_el = rev.getField("text")
