@@ -95,7 +95,7 @@ def strip_tables(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
 # Comments: shortest match; an unclosed comment runs to the end of the text.
 _COMMENT = "(?s)<!--.*?(?:-->|\\z)"
 # Self-closing ref tags such as <ref name="a" />.
-_REF_SELF_CLOSING = "(?i)<ref(?:\\s[^>]*+)?/>"
+_REF_SELF_CLOSING = "(?i)<ref(?:\\s[^>]*)?/>"
 # ref, math and gallery elements through the nearest closing tag.
 _ELEMENTS = (
     "(?is)<(ref|math|gallery)(?:\\s[^>]*+)?(?<!/)>.*?</\\1>"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledeworks.functions.text import has_heading_marker
 from ledeworks.operators import revisions as rev_ops
@@ -109,7 +110,7 @@ def dump_file_audit(spark: SparkSession, base: str) -> DataFrame:
 _BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def hex_to_base36(hex_digests: pd.Series) -> pd.Series:
     """A hexadecimal digest written in base 36, left-padded to 31 digits."""
 
