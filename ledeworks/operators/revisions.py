@@ -36,20 +36,20 @@ def latest_by_page(fields: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     return fields.groupBy("id").agg(best).select("id", *[F.col("best." + c).alias(c) for c in payload])
 
 
-def record_counts(fields: DataFrame) -> DataFrame:
-    """Distinct records per page id.
-
-    Distinct (id, file, offset) keys are found first, spread over all tasks,
-    and then counted per id with a partial count, so a hot page id never
-    sends its record keys to one task."""
-    keys = fields.select("id", "dump_file", "byte_offset").distinct()
-    return keys.groupBy("id").agg(F.count(F.lit(1)).alias("n_records"))
-
-
 def current_revisions(fields: DataFrame) -> DataFrame:
-    """Each page's current revision with the number of its records."""
-    latest = latest_by_page(fields)
-    return latest.join(record_counts(fields), "id").select(*CURRENT_COLUMNS, "n_records")
+    """Each page's current revision with the number of its distinct records.
+
+    One aggregation: Spark plans the distinct count as a first aggregation
+    on (id, file, offset), which drops repeated deliveries and spreads a hot
+    page over all tasks, then a partial ``max_by`` per id before the final
+    shuffle, so every record is parsed once and a hot page id reaches the
+    last exchange as one row per task."""
+    payload = [c for c in CURRENT_COLUMNS if c != "id"]
+    agg = fields.groupBy("id").agg(
+        F.max_by(F.struct(*payload), revision_order()).alias("best"),
+        F.count_distinct("dump_file", "byte_offset").alias("n_records"),
+    )
+    return agg.select("id", *[F.col("best." + c).alias(c) for c in payload], "n_records")
 
 
 def is_meta_title(title: Column) -> Column:

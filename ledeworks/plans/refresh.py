@@ -72,9 +72,13 @@ def pages_of(state: DataFrame) -> DataFrame:
 
 
 def refresh_from_manifest(spark: SparkSession, raw: DataFrame, manifest: DataFrame,
-                          options=page_ops.PageOptions()) -> DataFrame:
+                          options=page_ops.PageOptions(), checkpoint_every: int = 8) -> DataFrame:
     """Build from the 'articles' files, then merge each 'adds-changes' file
-    in dump-date order.  Returns the page table."""
+    in dump-date order.  Returns the page table.
+
+    The state is checkpointed after the base build and after every
+    ``checkpoint_every`` merged files, which bounds the plan and the work a
+    lost executor replays."""
     ss.shared_dir(spark)
     fields = rec.page_fields(rec.parse_records(rec.drop_null_records(raw)))
     kinds = manifest.select(F.col("file_name").alias("dump_file"), "kind", "dump_date")
@@ -85,14 +89,15 @@ def refresh_from_manifest(spark: SparkSession, raw: DataFrame, manifest: DataFra
         manifest.filter(F.col("kind") == "adds-changes")
         .select("file_name", "dump_date").orderBy("dump_date", "file_name").collect()
     )
-    for row in change_files:
+    for i, row in enumerate(change_files, 1):
         batch = tagged.filter(F.col("dump_file") == row["file_name"])
-        state = merge_changes(state, batch, options).checkpoint()
+        state = merge_changes(state, batch, options)
+        if i % checkpoint_every == 0:
+            state = state.checkpoint()
     # Records of files the manifest does not list are merged last; since the
     # newest revision wins, their order does not change the result.
     unlisted = tagged.filter(F.col("kind").isNull())
-    state = merge_changes(state, unlisted, options).checkpoint()
-    return pages_of(state)
+    return pages_of(merge_changes(state, unlisted, options))
 
 
 def pages_refresh(spark: SparkSession, base: str) -> DataFrame:
