@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeworks.functions.markup import DEFAULT_DEPTH, FOOTER_HEADINGS, clean_markup, cut_footer
-from ledeworks.functions.text import filter_body_lines, internal_links, replace_newlines
-from ledeworks.operators.revisions import candidates, split_lead
+from ledeworks.functions.text import (
+    filter_body_lines, has_heading_marker, internal_links, lead_of, replace_newlines, rest_of,
+)
+from ledeworks.operators.revisions import candidates, is_meta_title, split_lead
 
 PAGE_COLUMNS = ("id", "title", "summary", "body", "internalLinks")
 PAGE_SCHEMA = "id bigint, title string, summary string, body string, internalLinks array<string>"
@@ -40,8 +42,9 @@ class PageOptions:
     footer_headings: tuple[str, ...] = FOOTER_HEADINGS
 
 
-def clean_page_text(split: DataFrame, options: PageOptions = PageOptions()) -> DataFrame:
-    """Lead and rest (``split_lead`` output) to ``summary`` and ``body``."""
+def clean_page_text(split: DataFrame, options: PageOptions = PageOptions(), keep=("id", "title")) -> DataFrame:
+    """Lead and rest (``split_lead`` output) to ``summary`` and ``body``;
+    the ``keep`` columns pass through."""
     summary = clean_markup(F.col("lead"), options.depth)
     if options.keep_body:
         body = filter_body_lines(
@@ -53,14 +56,30 @@ def clean_page_text(split: DataFrame, options: PageOptions = PageOptions()) -> D
         summary = replace_newlines(summary, options.newline_replacement)
         body = replace_newlines(body, options.newline_replacement)
     return split.select(
-        "id",
-        "title",
+        *keep,
         summary.alias("summary"),
         body.alias("body"),
         internal_links(F.col("text")).alias("internalLinks"),
     )
 
 
+def page_struct(df: DataFrame, options: PageOptions = PageOptions(), name: str = "page") -> DataFrame:
+    """Add ``name``: the page row (title, summary, body, internalLinks) that
+    a current revision (title, text) gives, or null when it fails a page
+    rule.  Rows are not dropped; a null text gives a null page without any
+    cleaning work."""
+    t, title = F.col("text"), F.col("title")
+    passes = has_heading_marker(t) & (title != "") & ~is_meta_title(title)
+    split = df.withColumn("_lead", F.when(passes, lead_of(t))).withColumn("_rest", F.when(passes, rest_of(t)))
+    cleaned = clean_page_text(
+        split.withColumnRenamed("_lead", "lead").withColumnRenamed("_rest", "rest"), options, keep=df.columns
+    )
+    page = F.struct("title", "summary", "body", "internalLinks")
+    return cleaned.withColumn(
+        name, F.when(F.col("summary").isNotNull() & (F.col("summary") != ""), page)
+    ).drop("summary", "body", "internalLinks")
+
+
 def build_pages(current: DataFrame, options: PageOptions = PageOptions()) -> DataFrame:
     """Current revisions (id, title, text) to the article table.
 

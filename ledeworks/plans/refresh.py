@@ -34,16 +34,7 @@ def _latest(fields: DataFrame) -> DataFrame:
 
 def _with_pages(latest: DataFrame, options: page_ops.PageOptions) -> DataFrame:
     """State rows (id, rev key, page struct or null) for current revisions."""
-    built = page_ops.build_pages(latest, options)
-    page = F.struct(*[F.col("p." + c).alias(c) for c in page_ops.PAGE_COLUMNS if c != "id"])
-    return (
-        latest.alias("l")
-        .join(built.alias("p"), F.col("l.id") == F.col("p.id"), "left")
-        .select(
-            F.col("l.id").alias("id"), F.col("l.rev_ts").alias("rev_ts"), F.col("l.rev_id").alias("rev_id"),
-            F.when(F.col("p.id").isNotNull(), page).alias("page"),
-        )
-    )
+    return page_ops.page_struct(latest, options).select(*STATE_COLUMNS)
 
 
 def base_state(fields: DataFrame, options=page_ops.PageOptions()) -> DataFrame:
@@ -53,16 +44,28 @@ def base_state(fields: DataFrame, options=page_ops.PageOptions()) -> DataFrame:
 def merge_changes(state: DataFrame, change_fields: DataFrame, options=page_ops.PageOptions()) -> DataFrame:
     """Apply one batch of change records to the state: newest revision
     wins, pages that stop qualifying lose their row, others stay as they
-    are."""
+    are.  The state is read once: every merged row comes from one
+    projection of the full outer join, and only rows with a newer change
+    are cleaned."""
     changes = _latest(change_fields)
     newer = F.col("c.id").isNotNull() & (
         F.col("s.id").isNull()
         | (F.struct(F.col("c.rev_ts"), F.col("c.rev_id")) > F.struct(F.col("s.rev_ts"), F.col("s.rev_id")))
     )
-    joined = state.alias("s").join(changes.alias("c"), F.col("s.id") == F.col("c.id"), "full")
-    kept = joined.filter(~newer).select(*[F.col("s." + c).alias(c) for c in STATE_COLUMNS])
-    updated = joined.filter(newer).select(*[F.col("c." + c).alias(c) for c in ("id", "rev_ts", "rev_id", "title", "text")])
-    return kept.unionByName(_with_pages(updated, options))
+    joined = state.alias("s").join(changes.alias("c"), F.col("s.id") == F.col("c.id"), "full").select(
+        F.coalesce(F.col("s.id"), F.col("c.id")).alias("id"),
+        newer.alias("_newer"),
+        F.when(newer, F.col("c.rev_ts")).otherwise(F.col("s.rev_ts")).alias("rev_ts"),
+        F.when(newer, F.col("c.rev_id")).otherwise(F.col("s.rev_id")).alias("rev_id"),
+        F.col("s.page").alias("_old_page"),
+        F.when(newer, F.col("c.title")).alias("title"),
+        F.when(newer, F.col("c.text")).alias("text"),
+    )
+    rebuilt = page_ops.page_struct(joined, options, name="_new_page")
+    return rebuilt.select(
+        "id", "rev_ts", "rev_id",
+        F.when(F.col("_newer"), F.col("_new_page")).otherwise(F.col("_old_page")).alias("page"),
+    )
 
 
 def pages_of(state: DataFrame) -> DataFrame:
