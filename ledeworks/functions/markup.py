@@ -164,30 +164,26 @@ _AMP_SENTINEL = "\ufdd4"
 def decode_entities(col: Column) -> Column:
     """Decode HTML 4 named entities and decimal or hexadecimal numeric
     entities in one pass.  Unknown names, a missing ``;`` and out-of-range
-    numbers stay as written; ``&amp;amp;`` gives ``&amp;``."""
+    numbers stay as written; ``&amp;amp;`` gives ``&amp;``.  The input is
+    used once, so a long cleaning chain before it is evaluated once."""
     hidden = F.regexp_replace(col, _NUMERIC_OUT_OF_RANGE, _AMP_SENTINEL)
     decoded = F.java_method(
         F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), hidden
     )
-    restored = F.replace(decoded, _lit(_AMP_SENTINEL), _lit("&"))
-    return F.when(F.instr(col, "&") > 0, restored).otherwise(col)
+    return F.replace(decoded, _lit(_AMP_SENTINEL), _lit("&"))
 
 
 def footer_pattern(headings=FOOTER_HEADINGS) -> str:
+    """From the newline before the first footer heading line to the end."""
     names = "|".join(h.replace(" ", "\\ ") for h in headings)
-    return f"(?mdi)^[ \\t]*==[ ]*+(?:{names})[ ]*+==[ \\t]*$"
+    return f"(?mdi)(?:\\A|\\n)[ \\t]*==[ ]*+(?:{names})[ ]*+==[ \\t]*$[\\s\\S]*+"
 
 
 def cut_footer(col: Column, headings=FOOTER_HEADINGS) -> Column:
     """Cut a text before its first footer heading line: a line that is
     ``==name==`` (exactly two ``=`` each side, spaces allowed) for a name in
     ``headings``, ignoring case.  The newline before the heading goes too."""
-    pos = F.regexp_instr(col, F.lit(footer_pattern(headings)))
-    return (
-        F.when(pos == 0, col)
-        .when(pos == 1, F.lit(""))
-        .otherwise(F.substring(col, F.lit(1), pos - 2))
-    )
+    return F.regexp_replace(col, footer_pattern(headings), "")
 
 
 def collapse_blank_lines(col: Column) -> Column:

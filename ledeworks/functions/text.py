@@ -93,12 +93,8 @@ def normalize(col: Column) -> Column:
     """Trim, lower-case, decompose (NFD), delete marks and modifiers, delete
     every ``'s``, then map a few symbols to ASCII."""
     trimmed = F.lower(F.regexp_replace(col, _EDGE_CONTROL, ""))
-    decomposed = F.when(
-        trimmed.rlike("\\A[\\x00-\\x7F]*+\\z"), trimmed
-    ).otherwise(
-        F.java_method(
-            F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False)
-        )
+    decomposed = F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False)
     )
     out = F.regexp_replace(decomposed, _MARKS, "")
     out = F.replace(out, F.lit("'s"), F.lit(""))
