@@ -164,9 +164,10 @@ _AMP_SENTINEL = "\ufdd4"
 def decode_entities(col: Column) -> Column:
     """Decode HTML 4 named entities and decimal or hexadecimal numeric
     entities in one pass.  Unknown names, a missing ``;`` and out-of-range
-    numbers stay as written; ``&amp;amp;`` gives ``&amp;``.  The input is
-    used once, so a long cleaning chain before it is evaluated once."""
-    hidden = F.regexp_replace(col, _NUMERIC_OUT_OF_RANGE, _AMP_SENTINEL)
+    numbers stay as written; ``&amp;amp;`` gives ``&amp;``; null gives ''.
+    The input is used once, so a long cleaning chain before it is evaluated
+    once."""
+    hidden = F.regexp_replace(F.coalesce(col, F.lit("")), _NUMERIC_OUT_OF_RANGE, _AMP_SENTINEL)
     decoded = F.java_method(
         F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), hidden
     )

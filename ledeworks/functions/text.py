@@ -91,8 +91,8 @@ def sentence_count(col: Column) -> Column:
 
 def normalize(col: Column) -> Column:
     """Trim, lower-case, decompose (NFD), delete marks and modifiers, delete
-    every ``'s``, then map a few symbols to ASCII."""
-    trimmed = F.lower(F.regexp_replace(col, _EDGE_CONTROL, ""))
+    every ``'s``, then map a few symbols to ASCII.  Null gives ''."""
+    trimmed = F.lower(F.regexp_replace(F.coalesce(col, F.lit("")), _EDGE_CONTROL, ""))
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False)
     )

@@ -66,18 +66,21 @@ def clean_page_text(split: DataFrame, options: PageOptions = PageOptions(), keep
 def page_struct(df: DataFrame, options: PageOptions = PageOptions(), name: str = "page") -> DataFrame:
     """Add ``name``: the page row (title, summary, body, internalLinks) that
     a current revision (title, text) gives, or null when it fails a page
-    rule.  Rows are not dropped; a null text gives a null page without any
-    cleaning work."""
+    rule.  Rows are not dropped; rows that fail the title and section rules
+    (or have a null text) are cleaned as empty strings, which costs
+    nothing."""
     t, title = F.col("text"), F.col("title")
-    passes = has_heading_marker(t) & (title != "") & ~is_meta_title(title)
-    split = df.withColumn("_lead", F.when(passes, lead_of(t))).withColumn("_rest", F.when(passes, rest_of(t)))
-    cleaned = clean_page_text(
-        split.withColumnRenamed("_lead", "lead").withColumnRenamed("_rest", "rest"), options, keep=df.columns
+    passes = F.coalesce(has_heading_marker(t) & (title != "") & ~is_meta_title(title), F.lit(False))
+    split = df.withColumn("_passes", passes).select(
+        *df.columns, "_passes",
+        F.when(F.col("_passes"), lead_of(t)).otherwise(F.lit("")).alias("lead"),
+        F.when(F.col("_passes"), rest_of(t)).otherwise(F.lit("")).alias("rest"),
     )
+    cleaned = clean_page_text(split, options, keep=[*df.columns, "_passes"])
     page = F.struct("title", "summary", "body", "internalLinks")
     return cleaned.withColumn(
-        name, F.when(F.col("summary").isNotNull() & (F.col("summary") != ""), page)
-    ).drop("summary", "body", "internalLinks")
+        name, F.when(F.col("_passes") & (F.col("summary") != ""), page)
+    ).drop("summary", "body", "internalLinks", "_passes")
 
 
 def build_pages(current: DataFrame, options: PageOptions = PageOptions()) -> DataFrame:

@@ -175,3 +175,11 @@ def test_format_strip(spark, values):
 def test_long_template_does_not_overflow(spark):
     big = "{{" + "x|" * 60000 + "}}" + "tail"
     assert one_column(spark, [big], M.clean_markup) == ["tail"]
+
+
+def test_null_text_gives_empty_string(spark):
+    from ledeworks.functions import text as T
+
+    assert one_column(spark, [None], M.decode_entities) == [""]
+    assert one_column(spark, [None], M.clean_markup) == [""]
+    assert one_column(spark, [None], T.normalize) == [""]
