@@ -13,7 +13,8 @@ same result:
   lexicon's size), and regrouped per page and field in position order.
 
 Stop words are a small fixed list, also size-checked, applied as an
-``isin`` set inside the array filter.
+``isin`` set inside the array filter; a stop table above the bound is
+applied with a join and a regroup instead.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledeworks.functions.text import filter_lemmas, join_tokens, normalize, tokenize
+from ledeworks.functions.text import (
+    NUMBER_TOKEN, filter_lemmas, is_number, is_word, join_tokens, normalize, tokenize,
+)
 
 MAX_LOOKUP_FORMS = 2_000_000
 MAX_STOP_WORDS = 100_000
@@ -115,19 +118,50 @@ def _join_lemmas(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -
     return joined.withColumn(col, F.coalesce(F.col("_lemmas"), empty)).drop("_lemmas")
 
 
+def _join_filter(df: DataFrame, keys: list[str], col: str, stop_words: DataFrame) -> DataFrame:
+    """The lemma filter for a stop list too large to inline: explode, mark
+    stop words with a join, filter and mask, regroup in position order."""
+    exploded = df.select(*keys, F.posexplode(col).alias("_pos", "_tok"))
+    stops = stop_words.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop")).distinct()
+    marked = exploded.join(stops, "_tok", "left")
+    kept = F.when(is_word(F.col("_tok")) & F.col("_stop").isNull(), F.col("_tok")).when(
+        is_number(F.col("_tok")), F.lit(NUMBER_TOKEN)
+    )
+    regrouped = (
+        marked.select(*keys, "_pos", kept.alias("_lemma")).filter(F.col("_lemma").isNotNull())
+        .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_pos", "_lemma"))).alias("_pairs"))
+        .select(*keys, F.col("_pairs._lemma").alias("_lemmas"))
+    )
+    empty = F.array().cast("array<string>")
+    return df.join(regrouped, keys, "left").withColumn(col, F.coalesce("_lemmas", empty)).drop("_lemmas")
+
+
 def lemmatize_pages(
     pages: DataFrame,
     lemmatizer: Lemmatizer,
-    stop_words: list[str],
+    stop_words,
     fields=("summary", "body"),
+    max_stop_words: int = MAX_STOP_WORDS,
 ) -> DataFrame:
     """Pages (id, title, summary, body strings) to lemma arrays per field.
 
     Each field goes through normalize, tokenize, lemmatize and the lemma
-    filter on its own; id and title pass through and no page is dropped."""
+    filter on its own; id and title pass through and no page is dropped.
+    ``stop_words`` is a list or a (word) DataFrame; a DataFrame above
+    ``max_stop_words`` rows is applied with a join instead of a set."""
+    stop_list = stop_words
+    if isinstance(stop_words, DataFrame):
+        try:
+            stop_list = stop_word_list(stop_words, max_stop_words)
+        except ReferenceTableTooLarge:
+            stop_list = None
     df = pages.select("id", "title", *[tokenize(normalize(F.col(f))).alias(f) for f in fields])
     df = lemmatizer.apply(df, "id", list(fields))
-    return df.select("id", "title", *[filter_lemmas(F.col(f), stop_words).alias(f) for f in fields])
+    if stop_list is None:
+        for f in fields:
+            df = _join_filter(df, ["id"], f, stop_words)
+        return df.select("id", "title", *fields)
+    return df.select("id", "title", *[filter_lemmas(F.col(f), stop_list).alias(f) for f in fields])
 
 
 def export_lemmas(lemmatized: DataFrame) -> DataFrame:

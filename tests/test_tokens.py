@@ -124,3 +124,12 @@ def test_describe_and_quantiles(spark, pages):
         lo = (col < r.value).sum()
         hi = (col <= r.value).sum()
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_join_paths_match_lookup_paths(spark, small, pages, lemmatized):
+    lex = spark.read.parquet(os.path.join(small, "lexicon.parquet"))
+    stops = spark.read.parquet(os.path.join(small, "stop_words.parquet"))
+    joined = lemmatize_pages(pages, Lemmatizer(spark, lex, strategy="join"), stops, max_stop_words=0)
+    a = {r.id: (list(r.summary), list(r.body)) for r in joined.collect()}
+    b = {r.id: (list(r.summary), list(r.body)) for r in lemmatized.collect()}
+    assert a == b
