@@ -173,3 +173,29 @@ def approx_link_target_count(spark: SparkSession, base: str, rsd: float = 0.005)
     """HyperLogLog++ estimate of the number of distinct link targets."""
     links = candidate_links(spark, base).select(F.explode("internalLinks").alias("target"))
     return links.agg(F.approx_count_distinct("target", rsd).cast("double").alias("distinct_targets"))
+
+
+def namespace_keys(namespaces: DataFrame) -> DataFrame:
+    """(key, ns_id): every local and canonical namespace name, lower-cased,
+    underscores as spaces.  The namespace table is a small fixed list, so
+    the join below is planned as a broadcast by its size."""
+    def key(c):
+        return F.lower(F.btrim(F.replace(c, F.lit("_"), F.lit(" ")), F.lit(" ")))
+
+    names = namespaces.select(key(F.col("name")).alias("key"), "ns_id")
+    canon = namespaces.select(key(F.col("canonical")).alias("key"), "ns_id")
+    return names.unionByName(canon).filter(F.col("key") != "").distinct()
+
+
+def namespace_check(spark: SparkSession, base: str) -> DataFrame:
+    """Current revisions whose title prefix names another namespace than
+    their ns element: id, title, ns (recorded), title_ns (implied by the
+    prefix before the first ':'; 0 when the prefix names none)."""
+    current = rev_ops.latest_by_page(
+        rec.page_fields(rec.parse_records(raw_records(spark, base))), ("id", "title", "ns")
+    )
+    prefix = F.lower(F.btrim(F.replace(F.regexp_extract("title", "^([^:]*):", 1), F.lit("_"), F.lit(" ")), F.lit(" ")))
+    keyed = current.withColumn("key", prefix)
+    joined = keyed.join(namespace_keys(read_table(spark, base, "namespaces")), "key", "left")
+    out = joined.select("id", "title", "ns", F.coalesce("ns_id", F.lit(0)).alias("title_ns"))
+    return out.filter(~F.col("ns").eqNullSafe(F.col("title_ns")))

@@ -200,3 +200,29 @@ def test_scan_splits_without_loss(spark, tmp):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert PAGE_START == "<page>"
+
+
+def test_namespace_check(spark, odd, expected):
+    fields, _ = expected
+    ns = pd.read_parquet(os.path.join(odd, "namespaces.parquet"))
+    keys = {}
+    for r in ns.itertuples():
+        for n in (r.name, r.canonical):
+            k = n.replace("_", " ").strip(" ").lower()
+            if k:
+                keys[k] = r.ns_id
+    current = fields.sort_values(["id", "rev_ts", "rev_id"]).groupby("id").tail(1)
+    raw = pd.read_parquet(os.path.join(odd, "page_xml.parquet")).drop_duplicates(["dump_file", "byte_offset"])
+    ns_of = {}
+    for r in raw.itertuples():
+        reason, f = reference_parse(r.value)
+        if not reason:
+            el = ET.fromstring(r.value).findtext("ns")
+            ns_of[(r.dump_file, r.byte_offset)] = int(el) if el is not None and el.strip().lstrip("-").isdigit() else None
+    want = set()
+    for r in current.itertuples():
+        m = re.match(r"^([^:]*):", r.title)
+        implied = keys.get(m.group(1).replace("_", " ").strip(" ").lower(), 0) if m else 0
+        if ns_of[(r.dump_file, r.byte_offset)] != implied:
+            want.add(r.id)
+    assert {r.id for r in R.namespace_check(spark, odd).collect()} == want
