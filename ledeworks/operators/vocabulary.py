@@ -70,53 +70,53 @@ def approx_distinct(column_df: DataFrame, column: str, rsd: float = 0.005) -> Da
 
 def _misra_gries(capacity: int):
     """Per-partition Misra-Gries summary with ``capacity`` counters: each
-    kept count under-counts its word by at most n_p / (capacity + 1)."""
+    kept count under-counts its word by at most n_p / (capacity + 1).  A
+    last row with a null word carries the partition's token count n_p."""
 
     def summarize(batches):
         import pandas as pd
 
         counts: dict[str, int] = {}
+        seen = 0
 
         def prune(table: dict[str, int]) -> dict[str, int]:
             cut = sorted(table.values(), reverse=True)[capacity]
             return {w: c - cut for w, c in table.items() if c > cut}
 
         for batch in batches:
+            seen += len(batch)
             for w, c in batch["word"].value_counts().items():
                 counts[w] = counts.get(w, 0) + int(c)
             if len(counts) > 2 * capacity:
                 counts = prune(counts)
         if len(counts) > capacity:
             counts = prune(counts)
-        yield pd.DataFrame({"word": list(counts), "estimate": list(counts.values())})
+        yield pd.DataFrame({"word": [*counts, None], "estimate": [*counts.values(), seen]})
 
     return summarize
 
 
 def heavy_words(lemmatized: DataFrame, support: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """Words whose count is at least ``support`` of all N tokens.
-
-    Each partition reduces its tokens to a Misra-Gries summary of at most
-    2/error counters (under-count at most error/2 of its tokens); summaries
-    are summed per word, which keeps the bound for all N.  Every word with
-    count >= support N therefore has an estimate >= (support - error/2) N
-    and becomes a candidate; there are at most 1/(support - error/2) of
-    them.  Candidates are recounted exactly with a broadcast semi-join and
-    kept when the count reaches (support - error/2) N, so counts are exact
-    and no word below (support - error) N appears."""
+    """Words whose count is at least ``support`` of all N tokens, with
+    estimated counts, in one pass over the tokens.
+
+    Each partition reduces its tokens to a Misra-Gries summary of
+    2/error + 1 counters (under-count at most error/2 of its tokens).
+    Summaries are summed per word, which keeps the bound for all N, so an
+    estimate lies in [true - (error/2) N, true].  Words whose estimate
+    reaches (support - error/2) N are reported: every word with a count of
+    at least support N is among them, no word below (support - error) N is,
+    and there are at most 1/(support - error/2) of them.  The merged
+    summaries (at most one summary per partition) are checkpointed so the
+    total and the filter read them without a second pass over the
+    tokens."""
     tokens = tokens_of(lemmatized)
-    total = tokens.count()
     capacity = int(2 / error) + 1
-    threshold = (support - error / 2) * total
     summaries = tokens.mapInPandas(_misra_gries(capacity), "word string, estimate long")
-    candidates = (
-        summaries.groupBy("word").agg(F.sum("estimate").alias("estimate"))
-        .filter(F.col("estimate") >= F.lit(threshold))
-        .select("word")
-    )
-    return (
-        tokens.join(F.broadcast(candidates), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count_estimate"))
-        .filter(F.col("count_estimate") >= F.lit(threshold))
+    merged = summaries.groupBy("word").agg(F.sum("estimate").alias("estimate")).checkpoint()
+    total = merged.filter(F.col("word").isNull()).select("estimate").first()
+    n = int(total[0]) if total and total[0] is not None else 0
+    threshold = (support - error / 2) * n
+    return merged.filter(F.col("word").isNotNull() & (F.col("estimate") >= F.lit(threshold))).select(
+        "word", F.col("estimate").alias("count_estimate")
     )

@@ -68,7 +68,10 @@ def filter_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("sectioned") & ~F.col("empty_title") & ~F.col("meta_title"), 1))
         .alias("candidate"),
     )
-    both = per_record.crossJoin(per_page)
+    # Two one-row aggregates side by side: a union and a sum, no join.
+    both = per_record.unionByName(per_page, allowMissingColumns=True).agg(
+        *[F.sum(c).alias(c) for c in per_record.columns + per_page.columns]
+    )
     wide = both.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("repeated_row", "null_value", "unparseable")],
