@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledeworks.functions.text import has_heading_marker
+from ledeworks.functions.text import internal_links as link_targets
 from ledeworks.operators import revisions as rev_ops
 from ledeworks.plans.pages import candidate_links
 from ledeworks.sources import records as rec
@@ -165,9 +166,15 @@ def link_resolution(spark: SparkSession, base: str) -> DataFrame:
     Titles are reduced to one row per key before the join, so the join's
     build side is unique per key; a very popular target only makes one
     probe-side partition larger, which adaptive execution splits."""
-    links = candidate_links(spark, base).select("id", F.explode("internalLinks").alias("target"))
-    titles = rev_ops.latest_by_page(rec.page_fields(rec.parse_records(raw_records(spark, base))), ("id", "title"))
-    by_key = titles.groupBy(title_key(F.col("title")).alias("key")).agg(F.min("id").alias("resolved_id"))
+    latest = rev_ops.latest_by_page(
+        rec.page_fields(rec.parse_records(raw_records(spark, base))), ("id", "title", "text")
+    )
+    # Both branches read the same aggregation, so its exchange is reused and
+    # the records are parsed once.
+    links = rev_ops.candidates(latest).select(
+        "id", F.explode(link_targets(F.col("text"))).alias("target")
+    )
+    by_key = latest.groupBy(title_key(F.col("title")).alias("key")).agg(F.min("id").alias("resolved_id"))
     keyed = links.withColumn("key", title_key(F.col("target")))
     return keyed.join(by_key, "key", "left").select("id", "target", "resolved_id")
 
