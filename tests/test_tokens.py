@@ -133,3 +133,22 @@ def test_join_paths_match_lookup_paths(spark, small, pages, lemmatized):
     a = {r.id: (list(r.summary), list(r.body)) for r in joined.collect()}
     b = {r.id: (list(r.summary), list(r.body)) for r in lemmatized.collect()}
     assert a == b
+
+
+def test_numbered_lines_across_splits(spark, tmp):
+    from ledeworks.sources.textfile import read_numbered_lines, write_single_text_file
+
+    lines = spark.range(20000).select(
+        F.col("id"), F.concat(F.lit("w"), F.col("id").cast("string"), F.lit("\t"), (F.col("id") % 13).cast("string")).alias("value"))
+    path = tmp + "/lines"
+    write_single_text_file(lines, path, [F.col("id").desc()])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = read_numbered_lines(spark, path)
+        assert got.rdd.getNumPartitions() > 4
+        rows = sorted((r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [n for n, _ in rows] == list(range(1, 20001))
+    assert [l for _, l in rows] == [f"w{i}\t{i % 13}" for i in range(19999, -1, -1)]
