@@ -20,7 +20,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledeworks import session as ss
@@ -134,9 +134,19 @@ def raw_input(spark: SparkSession, options: BuildOptions) -> DataFrame:
     return spread(spark.read.parquet(options.input).select("dump_file", "byte_offset", "landed_at", "value"))
 
 
-def parse_to_pages(spark: SparkSession, options: BuildOptions) -> DataFrame:
-    """Dump records to the article table (no write)."""
-    fields = rec.page_fields(rec.parse_records(rec.drop_null_records(raw_input(spark, options))))
+def parse_to_pages(spark: SparkSession, options: BuildOptions, observation: Observation | None = None) -> DataFrame:
+    """Dump records to the article table (no write).  With ``observation``
+    the skipped records are counted per reason while the pages are written
+    (``df.observe``: no extra pass)."""
+    parsed = rec.parse_records(raw_input(spark, options))
+    if observation is not None:
+        reason = F.col("bad_reason")
+        parsed = parsed.observe(
+            observation,
+            F.count(F.lit(1)).alias("records"),
+            *[F.count(F.when(reason == r, 1)).alias(r) for r in (rec.BAD_NULL, rec.BAD_ID, rec.BAD_MALFORMED)],
+        )
+    fields = rec.page_fields(parsed)
     latest = rev_ops.latest_by_page(fields, ("id", "title", "text"))
     return page_ops.build_pages(latest, options.page_options())
 
@@ -213,15 +223,20 @@ def build_dataset(
     stats: dict[str, DataFrame] = {}
 
     pages_df = None
+    skipped: dict | None = None
     if PAGES in paths:
         if not done[PAGES]:
-            built = parse_to_pages(spark, options)
+            observed = Observation("skipped_records")
+            built = parse_to_pages(spark, options, observed)
 
             def write_pages(target: str) -> int:
                 built.write.mode("errorifexists").parquet(target)
                 return spark.read.parquet(target).count()
 
             outs.commit(PAGES, paths[PAGES], write_pages)
+            skipped = dict(observed.get)
+            if show:
+                print("Records read and skipped: " + ", ".join(f"{k} {v}" for k, v in skipped.items()))
             if on_output_done:
                 on_output_done(PAGES, paths[PAGES])
         pages_df = spark.read.parquet(paths[PAGES])
@@ -282,4 +297,8 @@ def build_dataset(
         else:
             n = spark.read.parquet(path).count()
         rows.append((kind, path, n))
+    if skipped is not None:
+        stats["skipped_records"] = spark.createDataFrame(
+            [(k, int(v)) for k, v in skipped.items()], "reason string, records bigint"
+        )
     return BuildResult(spark.createDataFrame(rows, REPORT_SCHEMA), stats)

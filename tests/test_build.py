@@ -49,7 +49,15 @@ def test_paths_join_without_double_slash(small):
 def test_build_outputs_and_restart(spark, small, tmp):
     out = tmp + "/out"
     o = options(small, out)
-    report = {r.output: r for r in build_dataset(spark, o, show=False).report.collect()}
+    result = build_dataset(spark, o, show=False)
+    report = {r.output: r for r in result.report.collect()}
+    skipped = {r.reason: r.records for r in result.statistics["skipped_records"].collect()}
+    bad = {}
+    for r in P.bad_records(spark, small).collect():
+        bad[r.reason] = bad.get(r.reason, 0) + 1
+    raw = spark.read.parquet(table_path(small, "page_xml")).count()
+    assert skipped["records"] == raw
+    assert all(skipped[k] >= bad.get(k, 0) for k in ("null", "bad_id", "malformed"))
     pages = spark.read.parquet(o.path(o.pages_name))
     expected_pages = P.pages(spark, small).withColumn("summary", F.replace("summary", F.lit("\n"), F.lit(" "))) \
         .withColumn("body", F.replace("body", F.lit("\n"), F.lit(" ")))
