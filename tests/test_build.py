@@ -164,3 +164,23 @@ def test_stream_page_build(spark, small, tmp):
     for q in sj.start_page_build(record_stream(spark, tmp + "/landing"), tmp + "/t", tmp + "/bad", tmp + "/ck"):
         q.awaitTermination()
     assert rows(sj.read_pages(spark, tmp + "/t")) == rows(P.pages(spark, small))
+
+
+def test_change_log_compaction(spark, small, tmp):
+    from ledeworks.streaming.changelog import compact
+
+    land_in_order(spark, small, tmp + "/all")
+    batches = sorted(os.listdir(tmp + "/all"))
+    os.makedirs(tmp + "/landing")
+    for b in batches[:2]:
+        os.rename(os.path.join(tmp + "/all", b), os.path.join(tmp + "/landing", b))
+    for q in sj.start_page_build(record_stream(spark, tmp + "/landing"), tmp + "/t", tmp + "/bad", tmp + "/ck"):
+        q.awaitTermination()
+    before = rows(sj.read_pages(spark, tmp + "/t"))
+    assert compact(spark, tmp + "/t", "id") is not None
+    assert rows(sj.read_pages(spark, tmp + "/t")) == before
+    for b in batches[2:]:
+        os.rename(os.path.join(tmp + "/all", b), os.path.join(tmp + "/landing", b))
+    for q in sj.start_page_build(record_stream(spark, tmp + "/landing"), tmp + "/t", tmp + "/bad", tmp + "/ck"):
+        q.awaitTermination()
+    assert rows(sj.read_pages(spark, tmp + "/t")) == rows(P.pages(spark, small))
