@@ -184,3 +184,28 @@ def test_change_log_compaction(spark, small, tmp):
     for q in sj.start_page_build(record_stream(spark, tmp + "/landing"), tmp + "/t", tmp + "/bad", tmp + "/ck"):
         q.awaitTermination()
     assert rows(sj.read_pages(spark, tmp + "/t")) == rows(P.pages(spark, small))
+
+
+def test_summary_only_and_page_laws(spark, data_dir):
+    import re
+
+    from ledeworks.operators.pages import PageOptions
+
+    base = os.path.join(data_dir, "sf0.01")
+    full = {r.id: r for r in P.pages(spark, base).collect()}
+    short = {r.id: r for r in P.pages(spark, base, PageOptions(keep_body=False)).collect()}
+    assert set(full) == set(short)
+    for i, r in short.items():
+        assert r.body == "" and r.summary == full[i].summary and list(r.internalLinks) == list(full[i].internalLinks)
+    heading = re.compile(r"^ *(=+)[^\n]*[^=\n ] *\1 *$")
+    link = re.compile(r"\[\[[^\[\]]*\]\]")
+    for r in full.values():
+        for text in (r.summary, r.body):
+            assert "<ref" not in text.lower() or "</ref>" not in text.lower()
+            # A template nested deeper than the round limit leaves its outer
+            # braces, so only links are checked here; template depth has its
+            # own tests.
+            assert not link.search(text)
+            assert not any(heading.match(line) for line in text.split("\n"))
+        for line in r.body.split("\n") if r.body else []:
+            assert re.search("[A-Za-z]", line) and re.search(r"[.:*|]", line) and not line.startswith("File:")
