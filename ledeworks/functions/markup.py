@@ -111,8 +111,8 @@ def strip_refs(col: Column) -> Column:
 
 
 _MEDIA_LINK = f"{_OPEN} *+:?(?i:file|image|category):[^{_OPEN}{_CLOSE}]*+{_CLOSE}"
-_PIPED_LINK = f"{_OPEN}[^{_OPEN}{_CLOSE}|]*+\\|([^{_OPEN}{_CLOSE}]*+){_CLOSE}"
-_PLAIN_LINK = f"{_OPEN}([^{_OPEN}{_CLOSE}|]*+){_CLOSE}"
+# [[target|label]] keeps the label (text after the first |), [[target]] the target.
+_WIKI_LINK = f"{_OPEN}(?:[^{_OPEN}{_CLOSE}|]*+\\|)?([^{_OPEN}{_CLOSE}]*+){_CLOSE}"
 # [url label] keeps the label; [url] vanishes.
 _EXTERNAL_LINK = "\\[(?:https?:)?//[^\\s\\[\\]]*+(?:[ \\t]++([^\\]\\n]*+))?\\]"
 
@@ -128,8 +128,7 @@ def flatten_links(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
     def one_round(x: Column) -> Column:
         x = _pair_sentinels(x, "[", "]")
         x = F.regexp_replace(x, _MEDIA_LINK, "")
-        x = F.regexp_replace(x, _PIPED_LINK, "$1")
-        x = F.regexp_replace(x, _PLAIN_LINK, "$1")
+        x = F.regexp_replace(x, _WIKI_LINK, "$1")
         return _restore_sentinels(x, "[", "]")
 
     col = _rounds(col, depth, "[[", one_round)

@@ -76,22 +76,24 @@ def _misra_gries(capacity: int):
     def summarize(batches):
         import pandas as pd
 
-        counts: dict[str, int] = {}
+        counts = pd.Series(dtype="int64")
         seen = 0
 
-        def prune(table: dict[str, int]) -> dict[str, int]:
-            cut = sorted(table.values(), reverse=True)[capacity]
-            return {w: c - cut for w, c in table.items() if c > cut}
+        def prune(table: pd.Series) -> pd.Series:
+            cut = table.nlargest(capacity + 1).iloc[-1]
+            return table[table > cut] - cut
 
         for batch in batches:
             seen += len(batch)
-            for w, c in batch["word"].value_counts().items():
-                counts[w] = counts.get(w, 0) + int(c)
+            found = batch["word"].value_counts()
+            counts = found if counts.empty else counts.add(found, fill_value=0)
             if len(counts) > 2 * capacity:
                 counts = prune(counts)
         if len(counts) > capacity:
             counts = prune(counts)
-        yield pd.DataFrame({"word": [*counts, None], "estimate": [*counts.values(), seen]})
+        words = list(counts.index) + [None]
+        estimates = [int(c) for c in counts.to_numpy()] + [seen]
+        yield pd.DataFrame({"word": words, "estimate": estimates})
 
     return summarize
 

@@ -152,3 +152,19 @@ def test_numbered_lines_across_splits(spark, tmp):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [n for n, _ in rows] == list(range(1, 20001))
     assert [l for _, l in rows] == [f"w{i}\t{i % 13}" for i in range(19999, -1, -1)]
+
+
+def test_heavy_words_with_pruning(spark, lemmatized):
+    rows = lemmatized.collect()
+    counts = pd.Series([t for r in rows for t in list(r.summary) + list(r.body)]).value_counts()
+    n = int(counts.sum())
+    support, error = 0.01, 0.004
+    got = {r.word: r.count_estimate for r in voc.heavy_words(lemmatized.repartition(3), support, error).collect()}
+    assert len(counts) > 3 * (int(2 / error) + 1)
+    for w, c in counts.items():
+        if c >= support * n:
+            assert w in got
+        if c < (support - error) * n:
+            assert w not in got
+    for w, c in got.items():
+        assert counts[w] - error * n <= c <= counts[w]
