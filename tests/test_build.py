@@ -209,3 +209,19 @@ def test_summary_only_and_page_laws(spark, data_dir):
             assert not any(heading.match(line) for line in text.split("\n"))
         for line in r.body.split("\n") if r.body else []:
             assert re.search("[A-Za-z]", line) and re.search(r"[.:*|]", line) and not line.startswith("File:")
+
+
+@pytest.mark.parametrize("strategy", ["lookup", "join"])
+def test_stream_vocabulary(spark, small, tmp, strategy):
+    from ledeworks.operators.lemmas import Lemmatizer, lemmatize_pages, stop_word_list
+
+    pages = P.pages(spark, small).select("id", "title", "summary", "body")
+    for i in range(3):
+        pages.filter(F.col("id") % 3 == i).coalesce(1).write.parquet(f"{tmp}/landing/part-{i}")
+    stream = (spark.readStream.schema("id bigint, title string, summary string, body string")
+              .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(tmp + "/landing"))
+    lex = spark.read.parquet(table_path(small, "lexicon"))
+    stops = stop_word_list(spark.read.parquet(table_path(small, "stop_words")))
+    sj.start_vocabulary(stream, Lemmatizer(spark, lex, strategy=strategy), stops, tmp + "/t", tmp + "/ck").awaitTermination()
+    batch = voc.vocabulary(lemmatize_pages(pages, Lemmatizer(spark, lex), stops))
+    assert rows(sj.read_vocabulary(spark, tmp + "/t")) == rows(batch)

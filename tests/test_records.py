@@ -123,6 +123,8 @@ def test_meta_and_sections(spark, odd, expected):
     assert ((joined.lead + joined.rest) == joined.text).all()
 
 
+# A small dump made up for the test: two articles, a redirect, a help page,
+# a stub and a record with a bad id.
 GOLDEN = """<mediawiki>
 <siteinfo><sitename>Test</sitename></siteinfo>
 <page><title>Cat</title><id>1</id><revision><id>901</id><timestamp>2020-01-01T00:00:00Z</timestamp><comment>[[Edit note]]</comment><text xml:space="preserve">{{Infobox|k={{v}}}}The '''cat''' is a small [[mammal]].&lt;ref&gt;Smith&lt;/ref&gt;
