@@ -42,6 +42,16 @@ def _rounds(col: Column, depth: int, guard: str, one_round) -> Column:
     )
 
 
+def only_when(col: Column, test, fn, otherwise=None) -> Column:
+    """``fn(col)`` where ``test(col)`` holds, else ``otherwise(col)`` (or
+    ``col``), with ``col`` evaluated once (a lambda variable, unlike a plain
+    ``when`` that would repeat the whole upstream expression)."""
+    other = otherwise or (lambda x: x)
+    return F.aggregate(
+        F.array(F.lit(0)), col, lambda acc, _i: F.when(test(acc), fn(acc)).otherwise(other(acc))
+    )
+
+
 def _pair_sentinels(col: Column, open_char: str, close_char: str) -> Column:
     """Replace the doubled delimiter that opens an innermost construct by
     ``_OPEN`` and every doubled closing delimiter by ``_CLOSE``.
@@ -135,18 +145,17 @@ def flatten_links(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
     return F.regexp_replace(col, _EXTERNAL_LINK, "$1")
 
 
-_EMPHASIS = "''+"
-_MAGIC_WORD = "__[A-Z]+__"
-_TAG = "<[A-Za-z][A-Za-z0-9]*+(?:\\s[^>]*+)?/?>|</[A-Za-z][A-Za-z0-9]*+\\s*+>"
+# Emphasis quote runs, magic words and tags, deleted in one pass.
+_FORMAT_MARKUP = (
+    "''+|__[A-Z]+__|<[A-Za-z][A-Za-z0-9]*+(?:\\s[^>]*+)?/?>|</[A-Za-z][A-Za-z0-9]*+\\s*+>"
+)
 _HEADING = "(?md)^ *(=++) *([^\\n]*?) *(?<!=)\\1 *$"
 
 
 def strip_format(col: Column) -> Column:
     """Strip emphasis quotes, magic words, tags and heading markers, keeping
     the text they wrap.  A lone apostrophe stays."""
-    col = F.regexp_replace(col, _EMPHASIS, "")
-    col = F.regexp_replace(col, _MAGIC_WORD, "")
-    col = F.regexp_replace(col, _TAG, "")
+    col = F.regexp_replace(col, _FORMAT_MARKUP, "")
     return F.regexp_replace(col, _HEADING, "$2")
 
 
@@ -166,11 +175,14 @@ def decode_entities(col: Column) -> Column:
     numbers stay as written; ``&amp;amp;`` gives ``&amp;``; null gives ''.
     The input is used once, so a long cleaning chain before it is evaluated
     once."""
-    hidden = F.regexp_replace(F.coalesce(col, F.lit("")), _NUMERIC_OUT_OF_RANGE, _AMP_SENTINEL)
-    decoded = F.java_method(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), hidden
-    )
-    return F.replace(decoded, _lit(_AMP_SENTINEL), _lit("&"))
+    def decode(x: Column) -> Column:
+        hidden = F.regexp_replace(x, _NUMERIC_OUT_OF_RANGE, _AMP_SENTINEL)
+        decoded = F.java_method(
+            F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), hidden
+        )
+        return F.replace(decoded, _lit(_AMP_SENTINEL), _lit("&"))
+
+    return only_when(F.coalesce(col, F.lit("")), lambda x: F.instr(x, "&") > 0, decode)
 
 
 def footer_pattern(headings=FOOTER_HEADINGS) -> str:
@@ -189,9 +201,9 @@ def cut_footer(col: Column, headings=FOOTER_HEADINGS) -> Column:
 def collapse_blank_lines(col: Column) -> Column:
     """Trim trailing spaces of lines, collapse runs of blank lines and trim
     the text."""
-    col = F.regexp_replace(col, "(?m)[ \\t]++$", "")
+    col = F.regexp_replace(col, "[ \\t]++(?=\\n|\\z)", "")
     col = F.regexp_replace(col, "\\n{3,}", "\n\n")
-    return F.regexp_replace(col, "\\A\\s++|\\s++\\z", "")
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
 
 
 def clean_markup(col: Column, depth: int = DEFAULT_DEPTH) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledeworks.functions.markup import only_when
+
 HEADING_MARKER = "\n=="
 NUMBER_TOKEN = "<NUMBER>"
 
@@ -23,8 +25,8 @@ _KEPT_LINE = "(?md)^(?!File:)(?=[^\\n]*[A-Za-z])(?=[^\\n]*[.:*|])[^\\n]++"
 # [[target]] made only of ASCII word characters and ASCII whitespace.
 INTERNAL_LINK = "\\[\\[([A-Za-z0-9_ \\t\\n\\x0B\\f\\r]+)\\]\\]"
 
-# Characters U+0000..U+0020 at either end (what Java's String.trim removes).
-_EDGE_CONTROL = "\\A[\\x00-\\x20]++|[\\x00-\\x20]++\\z"
+# Characters U+0000..U+0020, removed at either end (as Java's String.trim).
+_EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 # Combining marks, modifier letters and modifier symbols.
 _MARKS = "[\\p{M}\\p{Lm}\\p{Sk}]++"
 
@@ -92,11 +94,18 @@ def sentence_count(col: Column) -> Column:
 def normalize(col: Column) -> Column:
     """Trim, lower-case, decompose (NFD), delete marks and modifiers, delete
     every ``'s``, then map a few symbols to ASCII.  Null gives ''."""
-    trimmed = F.lower(F.regexp_replace(F.coalesce(col, F.lit("")), _EDGE_CONTROL, ""))
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False)
+    trimmed = F.lower(F.btrim(F.coalesce(col, F.lit("")), F.lit(_EDGE_CHARS)))
+    # Decomposition only changes text beyond ASCII; in ASCII the only
+    # modifier symbols are ^ and `.
+    out = only_when(
+        trimmed,
+        lambda x: ~x.rlike("\\A[\\x00-\\x7F]*+\\z"),
+        lambda x: F.regexp_replace(
+            F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), x, F.lit(False)),
+            _MARKS, "",
+        ),
+        lambda x: F.translate(x, "^`", ""),
     )
-    out = F.regexp_replace(decomposed, _MARKS, "")
     out = F.replace(out, F.lit("'s"), F.lit(""))
     out = F.replace(out, F.lit("ß"), F.lit("ss"))
     out = F.replace(out, F.lit("㎝"), F.lit("cm"))
