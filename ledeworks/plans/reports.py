@@ -163,20 +163,29 @@ def link_resolution(spark: SparkSession, base: str) -> DataFrame:
     """Each (candidate id, link target) with the smallest page id whose
     title has the same key form, or null.
 
-    Titles are reduced to one row per key before the join, so the join's
-    build side is unique per key; a very popular target only makes one
-    probe-side partition larger, which adaptive execution splits."""
+    One generator turns every current revision into a title row and, for a
+    candidate, one row per link target; both sides of the join read it, so
+    the records are parsed once (the shared exchange is reused).  Titles
+    are reduced to one row per key before the join; a very popular target
+    only makes one probe-side partition larger, which adaptive execution
+    splits."""
     latest = rev_ops.latest_by_page(
         rec.page_fields(rec.parse_records(raw_records(spark, base))), ("id", "title", "text")
     )
-    # Both branches read the same aggregation, so its exchange is reused and
-    # the records are parsed once.
-    links = rev_ops.candidates(latest).select(
-        "id", F.explode(link_targets(F.col("text"))).alias("target")
+    is_candidate = (
+        has_heading_marker(F.col("text")) & (F.col("title") != "") & ~rev_ops.is_meta_title(F.col("title"))
     )
-    by_key = latest.groupBy(title_key(F.col("title")).alias("key")).agg(F.min("id").alias("resolved_id"))
-    keyed = links.withColumn("key", title_key(F.col("target")))
-    return keyed.join(by_key, "key", "left").select("id", "target", "resolved_id")
+    entry = "struct<key:string,target:string,is_title:boolean>"
+    title_row = F.struct(title_key(F.col("title")).alias("key"), F.lit(None).cast("string").alias("target"),
+                         F.lit(True).alias("is_title"))
+    link_rows = F.transform(
+        F.when(is_candidate, link_targets(F.col("text"))).otherwise(F.array().cast("array<string>")),
+        lambda t: F.struct(title_key(t).alias("key"), t.alias("target"), F.lit(False).alias("is_title")),
+    )
+    rows = latest.select("id", F.inline(F.concat(F.array(title_row).cast(f"array<{entry}>"), link_rows)))
+    by_key = rows.filter("is_title").groupBy("key").agg(F.min("id").alias("resolved_id"))
+    links = rows.filter(~F.col("is_title")).select("id", "target", "key")
+    return links.join(by_key, "key", "left").select("id", "target", "resolved_id")
 
 
 def approx_link_target_count(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
