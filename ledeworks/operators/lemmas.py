@@ -33,7 +33,6 @@ from ledeworks.functions.text import (
 MAX_LOOKUP_FORMS = 2_000_000
 MAX_STOP_WORDS = 100_000
 
-LEMMA_PAGE_COLUMNS = ("id", "title", "summary", "body")
 
 
 class ReferenceTableTooLarge(ValueError):

@@ -22,7 +22,6 @@ from ledeworks.functions.text import (
 from ledeworks.operators.revisions import candidates, is_meta_title, split_lead
 
 PAGE_COLUMNS = ("id", "title", "summary", "body", "internalLinks")
-PAGE_SCHEMA = "id bigint, title string, summary string, body string, internalLinks array<string>"
 
 
 @dataclass(frozen=True)
