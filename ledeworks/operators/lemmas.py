@@ -34,7 +34,6 @@ MAX_LOOKUP_FORMS = 2_000_000
 MAX_STOP_WORDS = 100_000
 
 
-
 class ReferenceTableTooLarge(ValueError):
     pass
 
