@@ -251,10 +251,9 @@ def build_dataset(
     lemmatized = None
     if needs_lemmas:
         if pages_df is None:
-            # Vocabulary-only run: the parsed pages feed only the lemma chain,
-            # so they are checkpointed to the shared folder once.
-            ss.shared_dir(spark)
-            pages_df = parse_to_pages(spark, options).checkpoint()
+            # Vocabulary-only run: the parsed pages have one consumer (the
+            # lemma chain), so they stream straight into it without a write.
+            pages_df = parse_to_pages(spark, options)
         lemmatizer = Lemmatizer(spark, spark.read.parquet(options.lexicon))
         stops = stop_word_list(spark.read.parquet(options.stop_words))
         lemmatized = lemmatize_pages(pages_df, lemmatizer, stops)
