@@ -225,3 +225,15 @@ def test_stream_vocabulary(spark, small, tmp, strategy):
     sj.start_vocabulary(stream, Lemmatizer(spark, lex, strategy=strategy), stops, tmp + "/t", tmp + "/ck").awaitTermination()
     batch = voc.vocabulary(lemmatize_pages(pages, Lemmatizer(spark, lex), stops))
     assert rows(sj.read_vocabulary(spark, tmp + "/t")) == rows(batch)
+
+
+def test_command_line_build(spark, small, tmp):
+    from ledeworks.__main__ import main
+
+    main(["--input", table_path(small, "page_xml"), "--output", tmp + "/cli", "--lexicon", table_path(small, "lexicon"),
+          "--stop-words", table_path(small, "stop_words"), "--lemmatized-name", "", "--no-body"])
+    pages = spark.read.parquet(tmp + "/cli/wiki_summary_dataset")
+    assert pages.count() == P.pages(spark, small).count()
+    assert pages.filter(F.col("body") != "").count() == 0
+    assert not os.path.exists(tmp + "/cli/lemmatized_summary_dataset")
+    assert os.path.exists(tmp + "/cli/vocabulary")
