@@ -48,8 +48,9 @@ _SINGLE_CHAR_MAP = ("ø₣₳‒", "ofa-")
 
 def filter_body_lines(col: Column) -> Column:
     """Keep the lines that look like prose: an ASCII letter, one of
-    ``. : * |``, and no ``File:`` at the start; rejoin them with ``\\n``."""
-    return F.array_join(F.regexp_extract_all(col, F.lit(_KEPT_LINE), 0), "\n")
+    ``. : * |``, and no ``File:`` at the start; rejoin them with ``\\n``.
+    Null text gives ''."""
+    return F.array_join(F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(_KEPT_LINE), 0), "\n")
 
 
 def replace_newlines(col: Column, replacement: str) -> Column:
