@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most`` bytes of text (or
     list items), or one row."""
     values = batch.column(column)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeworks.llm.annotate import slices
 from ledeworks.llm.components import connected_components
 from ledeworks.llm.words import SPACED, WordHashes, joined, mix, shingles, utf8
 from ledeworks.session import shared_dir
@@ -74,7 +75,7 @@ def _entries(docs: DataFrame, text_column: str, words: int, parts: int) -> DataF
     shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0, 8 << 20)):
             sets = {node: s for s, node in (_set(t, words) for t in utf8(batch.column(0))) if len(s)}
             if sets:
                 sizes = np.fromiter(map(len, sets.values()), np.int32, len(sets))
@@ -183,7 +184,7 @@ def similar_sets(docs: DataFrame, text_column: str, words: int, percent: int, bl
     component: node, root."""
     spark = docs.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small groups, a few for each task
     rows = (
         _entries(docs, text_column, words, parts)
         .groupBy("part").applyInArrow(_shared(parts), ENTRIES + ", counts binary")

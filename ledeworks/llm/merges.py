@@ -28,7 +28,7 @@ def merge(symbols: Sequence, rank: Callable) -> list:
 class Neighbours(dict):
     """Whether two tokens may follow each other, remembered up to a limit."""
 
-    def __init__(self, rank: Callable, split: Callable, limit: int = 2_000_000):
+    def __init__(self, rank: Callable, split: Callable, limit: int = 500_000):
         super().__init__()
         self.rank, self.split, self.limit = rank, split, limit
 

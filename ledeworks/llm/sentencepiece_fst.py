@@ -42,7 +42,7 @@ class Transducer(dict):
     """The compiled model; as a mapping, text parts to their ids, remembered
     up to ``limit`` parts."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         super().__init__()
         model = proto.ModelProto()
         model.ParseFromString(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())

@@ -107,7 +107,7 @@ class Counter(dict):
     the next token may start: the bytes since then, the token before it, and
     how many tokens there were by then, as a difference from now."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)

@@ -60,7 +60,7 @@ class WordIds(dict):
     PLAIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿŒœŸ]*")
     PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[A-Za-zÀ-ÖØ-öø-ÿŒœŸ]+|[0-9]|[^\sA-Za-z0-9À-ÖØ-öø-ÿŒœŸ]+", re.IGNORECASE)
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -123,7 +123,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, key: str = "doc_id", t
         words, last, first = word_ids(tokenizer), b"" if end is None else np.uint32(end).tobytes(), 0
         shard = None
         for whole in batches:
-            for batch in slices(whole, 2, 8 << 20):
+            for batch in slices(whole, 2):
                 shard = batch.column(0)[0].as_py() if shard is None else shard
                 parts = [ids + last for ids in words.encode(batch.column(2).to_pylist())]
                 data, planes = pack_planes(np.frombuffer(b"".join(parts), np.uint32), words.width)
