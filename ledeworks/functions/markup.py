@@ -142,6 +142,12 @@ def flatten_links(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
         return _restore_sentinels(x, "[", "]")
 
     col = _rounds(col, depth, "[[", one_round)
+    # Deeper links: each round resolves at least one pair, if any is left.
+    pair = "(?s)\\[\\[.*\\]\\]"
+    left = lambda x: F.size(F.split(x, "\\[\\[")) - 1
+    col = only_when(col, lambda x: x.rlike(pair), lambda x: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(left(x), F.lit(1))), x,
+        lambda acc, _i: F.when(acc.rlike(pair), one_round(acc)).otherwise(acc)))
     return F.regexp_replace(col, _EXTERNAL_LINK, "$1")
 
 
@@ -149,7 +155,8 @@ def flatten_links(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
 _FORMAT_MARKUP = (
     "''+|__[A-Z]+__|<[A-Za-z][A-Za-z0-9]*+(?:\\s[^>]*+)?/?>|</[A-Za-z][A-Za-z0-9]*+\\s*+>"
 )
-_HEADING = "(?md)^ *(=++) *([^\\n]*?) *(?<!=)\\1 *$"
+# The label ends with a non-space, so long runs of spaces are read once.
+_HEADING = "(?md)^ *+(=++) *+(?:([^\\n]*?[^\\n ]) *+)??(?<!=)\\1[ \\t]*+$"
 
 
 def strip_format(col: Column) -> Column:
@@ -159,12 +166,15 @@ def strip_format(col: Column) -> Column:
     return F.regexp_replace(col, _HEADING, "$2")
 
 
-# Numeric entities above U+10FFFF, which the decoder would reject; they are
-# kept as written by hiding their ampersand during decoding.
+# Numeric entities of no character: above U+10FFFF, which the decoder would
+# reject, and surrogates.  They are kept as written by hiding their ampersand
+# during decoding.
 _NUMERIC_OUT_OF_RANGE = (
     "&(?=#(?:0*+(?:[1-9][0-9]{7,}|[2-9][0-9]{6}|1[2-9][0-9]{5}|11[2-9][0-9]{4}"
-    "|111[2-9][0-9]{3}|1111[2-9][0-9]{2}|11111[2-9][0-9]|111111[2-9]);"
-    "|[xX]0*+(?:[1-9a-fA-F][0-9a-fA-F]{6,}|1[1-9a-fA-F][0-9a-fA-F]{4});))"
+    "|111[5-9][0-9]{3}|1114[2-9][0-9]{2}|11141[2-9][0-9]|111411[2-9]"
+    "|5529[6-9]|55[3-9][0-9]{2}|56[0-9]{3}|57[0-2][0-9]{2}|573[0-3][0-9]|5734[0-3]);"
+    "|[xX]0*+(?:[1-9a-fA-F][0-9a-fA-F]{6,}|[2-9a-fA-F][0-9a-fA-F]{5}|1[1-9a-fA-F][0-9a-fA-F]{4}"
+    "|[dD][89a-fA-F][0-9a-fA-F]{2});))"
 )
 _AMP_SENTINEL = "\ufdd4"
 
@@ -206,6 +216,13 @@ def collapse_blank_lines(col: Column) -> Column:
     return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
 
 
+def _drop_decoded_markup(col: Column) -> Column:
+    """Delete markup that only appeared when entities were decoded."""
+    col = F.regexp_replace(col, "(?is)<ref\\b[^>]*+(?:(?<=/)>|>(?:.*?</ref\\s*+>)?)|</ref\\s*+>", "")
+    col = F.regexp_replace(col, "\\[\\[++|\\]\\]++|\\{\\{++|\\}\\}++", "")
+    return F.regexp_replace(col, _HEADING, "$2")
+
+
 def clean_markup(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
     """Wikitext to plain text: refs and comments, templates, tables, links,
     formatting, then entities; blank lines collapsed and the text trimmed."""
@@ -214,5 +231,5 @@ def clean_markup(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
     col = strip_tables(col, depth)
     col = flatten_links(col, depth)
     col = strip_format(col)
-    col = decode_entities(col)
+    col = only_when(F.coalesce(col, F.lit("")), lambda x: F.instr(x, "&") > 0, lambda x: _drop_decoded_markup(decode_entities(x)))
     return collapse_blank_lines(col)

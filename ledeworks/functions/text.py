@@ -76,7 +76,7 @@ def lead_of(col: Column) -> Column:
 
 def rest_of(col: Column) -> Column:
     """Text from the first ``\\n==`` on, starting with that newline."""
-    return F.substring(col, F.instr(col, HEADING_MARKER), F.lit(1 << 30))
+    return F.substr(col, F.instr(col, HEADING_MARKER))
 
 
 def sentence_count(col: Column) -> Column:

@@ -5,13 +5,11 @@ current revision (rev_ts, rev_id) and its page row, or no row when that
 revision fails a page rule.  Keeping the key also for failing pages means an
 older change can never resurrect a page.
 
-Each change file is merged in dump-date order: the file's own current
-revision per id is found with the same partial ``max_by`` aggregation as
-the full build, joined to the state by id, and only ids whose change is
-newer are cleaned again; every other row is carried over untouched.  The
-merged state is checkpointed to the shared folder after each file, so the
-lineage stays one file deep and a lost executor never replays the whole
-history.
+All change records are merged in one step: the newest revision wins, so
+their files may come in any order and be of any kind.  Their current revision
+per id is found with the same partial ``max_by`` aggregation as the full
+build and joined to the state by id; only ids whose change is newer are
+cleaned again.
 """
 
 from __future__ import annotations
@@ -75,32 +73,18 @@ def pages_of(state: DataFrame) -> DataFrame:
 
 
 def refresh_from_manifest(spark: SparkSession, raw: DataFrame, manifest: DataFrame,
-                          options=page_ops.PageOptions(), checkpoint_every: int = 8) -> DataFrame:
-    """Build from the 'articles' files, then merge each 'adds-changes' file
-    in dump-date order.  Returns the page table.
+                          options=page_ops.PageOptions()) -> DataFrame:
+    """Build from the 'articles' files, then merge the records of all other
+    files, listed or not.  Returns the page table.
 
-    The state is checkpointed after the base build and after every
-    ``checkpoint_every`` merged files, which bounds the plan and the work a
-    lost executor replays."""
+    The manifest is joined before parsing, so each record is parsed once.  The
+    base state is written to the shared folder in between."""
     ss.shared_dir(spark)
-    fields = rec.page_fields(rec.parse_records(rec.drop_null_records(raw)))
-    kinds = manifest.select(F.col("file_name").alias("dump_file"), "kind", "dump_date")
-    tagged = fields.join(kinds, "dump_file", "left")
-    state = base_state(tagged.filter(F.col("kind") == "articles"), options).checkpoint()
-    # The manifest lists one row per dump file: a small, bounded list.
-    change_files = (
-        manifest.filter(F.col("kind") == "adds-changes")
-        .select("file_name", "dump_date").orderBy("dump_date", "file_name").collect()
-    )
-    for i, row in enumerate(change_files, 1):
-        batch = tagged.filter(F.col("dump_file") == row["file_name"])
-        state = merge_changes(state, batch, options)
-        if i % checkpoint_every == 0:
-            state = state.checkpoint()
-    # Records of files the manifest does not list are merged last; since the
-    # newest revision wins, their order does not change the result.
-    unlisted = tagged.filter(F.col("kind").isNull())
-    return pages_of(merge_changes(state, unlisted, options))
+    raw = rec.drop_null_records(raw)
+    articles = manifest.filter(F.col("kind") == "articles").select(F.col("file_name").alias("dump_file")).distinct()
+    fields = lambda rows: rec.page_fields(rec.parse_records(rows))
+    state = base_state(fields(raw.join(articles, "dump_file", "left_semi")), options).checkpoint()
+    return pages_of(merge_changes(state, fields(raw.join(articles, "dump_file", "left_anti")), options))
 
 
 def pages_refresh(spark: SparkSession, base: str) -> DataFrame:

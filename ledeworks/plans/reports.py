@@ -156,7 +156,7 @@ def title_key(col):
     """Title comparison form: '_' as space, spaces trimmed and collapsed,
     first character upper-cased."""
     k = F.regexp_replace(F.btrim(F.replace(col, F.lit("_"), F.lit(" ")), F.lit(" ")), " {2,}", " ")
-    return F.concat(F.upper(F.substring(k, 1, 1)), F.substring(k, 2, 1 << 30))
+    return F.concat(F.upper(F.substring(k, 1, 1)), F.substr(k, F.lit(2)))
 
 
 def link_resolution(spark: SparkSession, base: str) -> DataFrame:

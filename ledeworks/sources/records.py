@@ -67,7 +67,9 @@ def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
         "landed_at",
         *(["value"] if keep_value else []),
         value.isNull().alias("_null"),
-        value.rlike("\\A\\s*+<page[\\s>]").alias("_page_root"),
+        (value.rlike("\\A\\s*+<page[\\s>]") & value.rlike("</page>\\s*+\\z")).alias("_page_root"),
+        # The parser drops a text of white space only.
+        F.regexp_extract(value, "<text(?:\\s[^>]*+)?>(\\s++)</text>", 1).alias("_blank"),
         # A generator around the parse: filters on parsed fields cannot be
         # pushed below it, so Catalyst never copies the parse into them and
         # each record is parsed exactly once.
@@ -101,7 +103,7 @@ def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
         _integer(rev.getField("parentid")).alias("parent_id"),
         rev_ts.alias("rev_ts"),
         F.col("x.redirect").isNotNull().alias("is_redirect"),
-        F.coalesce(text_el.getField("_VALUE"), F.lit("")).alias("text"),
+        F.coalesce(F.nullif(text_el.getField("_VALUE"), F.lit("")), F.col("_blank"), F.lit("")).alias("text"),
         rev.getField("sha1").alias("sha1"),
         _integer(text_el.getField("_bytes")).alias("text_bytes"),
         text_el.getField("_deleted").isNotNull().alias("text_deleted"),

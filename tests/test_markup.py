@@ -183,3 +183,26 @@ def test_null_text_gives_empty_string(spark):
     assert one_column(spark, [None], M.decode_entities) == [""]
     assert one_column(spark, [None], M.clean_markup) == [""]
     assert one_column(spark, [None], T.normalize) == [""]
+
+
+def test_entities_at_the_edges_of_the_character_range(spark):
+    kept = ["&#x200000;", "&#xFFFFFF;", "&#x110000;", "&#1114112;", "&#xD800;", "&#xDFFF;", "&#55296;", "&#57343;"]
+    assert one_column(spark, kept, M.decode_entities) == kept
+    known = {"&#1112064;": 0x10F800, "&#1114111;": 0x10FFFF, "&#x10FFFF;": 0x10FFFF, "&#55295;": 0xD7FF, "&#xE000;": 0xE000}
+    assert one_column(spark, list(known), M.decode_entities) == [chr(c) for c in known.values()]
+
+
+def test_long_runs_of_spaces_beside_heading_marks(spark):
+    spaces = " " * 50_000
+    texts = ["=" + spaces + "x", "== a" + spaces + "==", "== History ==\t"]
+    assert one_column(spark, texts, M.strip_format) == [texts[0], "a", "History"]
+
+
+def test_links_of_any_depth_are_resolved(spark):
+    deep = "".join(f"[[t{i}|L{i} " for i in range(12)) + "]]" * 12
+    assert one_column(spark, [deep], M.flatten_links) == ["".join(f"L{i} " for i in range(12))]
+
+
+def test_encoded_markup_does_not_come_back(spark):
+    texts = ["&lt;ref&gt;x&lt;/ref&gt; y", "&#91;&#91;a]] b", "&#61;&#61; H ==", "a &amp; b"]
+    assert one_column(spark, texts, M.clean_markup) == ["y", "a b", "H", "a & b"]
