@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ledeworks.llm.annotate import slices
 from ledeworks.llm.components import connected_components
 from ledeworks.llm.words import SPACED, WordHashes, joined, mix, shingles, utf8
-from ledeworks.session import shared_dir
+from ledeworks.session import fresh_dir, shared_dir
 from ledeworks.sources.tables import read_table
 
 ENTRIES = "part int, keys binary, nodes binary, sizes binary"
+PART = 2_000_000  # entries of the incidence matrix that one task holds
 HASHES = WordHashes()
 
 
@@ -100,7 +101,7 @@ def _shared(parts: int):
         keys, nodes, sizes = keys[new], nodes[new], sizes[new]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         counts = np.diff(np.r_[starts, len(keys)])
-        counts = np.repeat(counts, counts)
+        counts = np.repeat(counts, counts).astype(np.int32)
         kept = counts > 1
         rows = list(_dealt((nodes[kept] % parts).astype(np.int32), keys[kept], nodes[kept], sizes[kept], counts[kept]))
         return _table(rows, ["part", "keys", "nodes", "sizes", "counts"], [pa.int32(), *[pa.binary()] * 4])
@@ -114,7 +115,7 @@ def _candidates(percent: int):
 
     def run(table: pa.Table) -> pa.Table:
         keys, nodes, sizes, counts = (joined(table.column(c).to_pylist(), k) for c, k in (
-            ("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("counts", np.int64)))
+            ("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("counts", np.int32)))
         order = np.lexsort((keys, counts, nodes))
         keys, nodes, sizes = keys[order], nodes[order], sizes[order]
         cuts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else []
@@ -179,12 +180,11 @@ def _links(percent: int):
     return run
 
 
-def similar_sets(docs: DataFrame, text_column: str, words: int, percent: int, block: int) -> DataFrame:
+def similar_sets(docs: DataFrame, text_column: str, words: int, percent: int, block: int, parts: int) -> DataFrame:
     """Nodes that link with another one, and the smallest node of their
-    component: node, root."""
-    spark = docs.sparkSession
-    shared_dir(spark)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small groups, a few for each task
+    component: node, root.  The matrix is cut into ``parts`` blocks of
+    shingles, and then of nodes."""
+    shared_dir(docs.sparkSession)
     rows = (
         _entries(docs, text_column, words, parts)
         .groupBy("part").applyInArrow(_shared(parts), ENTRIES + ", counts binary")
@@ -221,14 +221,17 @@ def jaccard_components(
     texts have no shingles and link with nothing.  Repeated rows each give a
     row.  A null id is never a component_id unless all its documents have
     none.  Other columns are ignored."""
-    parts = shingle_sets(docs, id_column, text_column, words).withColumn(
-        "node", F.coalesce("node", F.xxhash64("doc", F.lit("no words"))))
-    found = similar_sets(docs, text_column, words, percent, block)
-    least = parts.groupBy("node").agg(F.min("doc").alias("least"))
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "shingle-sets")  # a few numbers for each document, read several times below
+    shingle_sets(docs, id_column, text_column, words).write.parquet(path)
+    sets = spark.read.parquet(path).withColumn("node", F.coalesce("node", F.xxhash64("doc", F.lit("no words"))))
+    entries = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    found = similar_sets(docs, text_column, words, percent, block, entries // PART + 1)
+    least = sets.groupBy("node").agg(F.min("doc").alias("least"))
     roots = least.join(found, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     ids = roots.groupBy("root").agg(F.min("least").alias("component_id"))
     named = roots.join(ids, "root").select("node", "component_id")
-    return parts.join(named, "node", "left").select(F.col("doc").alias(id_column), "n_shingles", "component_id")
+    return sets.join(named, "node", "left").select(F.col("doc").alias(id_column), "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
