@@ -10,11 +10,11 @@ same result:
   partition that produced them.
 * ``join`` (any lexicon size): tokens are exploded with their position,
   joined to the lexicon on form (Spark picks broadcast or sort-merge from the
-  lexicon's size), and regrouped per page and field in position order.
+  lexicon's size), and regrouped per token array in position order.
 
-Stop words are a small fixed list, also size-checked, applied as an
-``isin`` set inside the array filter; a stop table above the bound is
-applied with a join and a regroup instead.
+Stop words are usually a small list, applied as an ``isin`` set inside the
+array filter after a check of its size; a larger table is applied with a join
+and a regroup.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledeworks.functions.text import (
-    NUMBER_TOKEN, filter_lemmas, is_number, is_word, join_tokens, normalize, tokenize,
+    NUMBER_TOKEN, drop_stop_words, filter_lemmas, is_number, is_word, join_tokens, normalize, tokenize,
 )
 
 MAX_LOOKUP_FORMS = 2_000_000
@@ -87,57 +87,61 @@ class Lemmatizer:
         """Lemma array for a token array (lookup strategy only)."""
         return self._udf(tokens)
 
-    def apply(self, df: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
-        """Replace each token array column in ``columns`` by its lemmas.
-
-        ``key`` identifies rows uniquely (needed to regroup with the join
-        strategy)."""
+    def apply(self, df: DataFrame, columns: list[str]) -> DataFrame:
+        """Replace each token array column in ``columns`` by its lemmas."""
         if self.strategy == "lookup":
-            for c in columns:
-                df = df.withColumn(c, self.column(F.col(c)))
-            return df
-        keys = [key] if isinstance(key, str) else list(key)
+            return df.withColumns({c: self.column(F.col(c)) for c in columns})
+        forms = self.lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma"))
         for c in columns:
-            df = _join_lemmas(df, keys, c, self.lexicon)
+            df = _by_token(df, c, forms, F.coalesce("_lemma", "_tok"))
         return df
 
 
-def _join_lemmas(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -> DataFrame:
-    exploded = df.select(*keys, F.posexplode(col).alias("_pos", "_tok"))
-    lex = lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma"))
-    mapped = exploded.join(lex, "_tok", "left").select(
-        *keys, "_pos", F.coalesce("_lemma", "_tok").alias("_lemma")
-    )
-    regrouped = mapped.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_lemma"))).alias("_pairs")
-    ).select(*keys, F.col("_pairs._lemma").alias("_lemmas"))
-    joined = df.join(regrouped, keys, "left")
-    empty = F.array().cast("array<string>")
-    return joined.withColumn(col, F.coalesce(F.col("_lemmas"), empty)).drop("_lemmas")
-
-
-def _join_filter(df: DataFrame, keys: list[str], col: str, stop_words: DataFrame) -> DataFrame:
-    """The lemma filter for a stop list too large to inline: explode, mark
-    stop words with a join, filter and mask, regroup in position order."""
-    exploded = df.select(*keys, F.posexplode(col).alias("_pos", "_tok"))
-    stops = stop_words.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop")).distinct()
-    marked = exploded.join(stops, "_tok", "left")
-    kept = F.when(is_word(F.col("_tok")) & F.col("_stop").isNull(), F.col("_tok")).when(
-        is_number(F.col("_tok")), F.lit(NUMBER_TOKEN)
-    )
-    regrouped = (
-        marked.select(*keys, "_pos", kept.alias("_lemma")).filter(F.col("_lemma").isNotNull())
-        .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_pos", "_lemma"))).alias("_pairs"))
-        .select(*keys, F.col("_pairs._lemma").alias("_lemmas"))
-    )
-    empty = F.array().cast("array<string>")
-    return df.join(regrouped, keys, "left").withColumn(col, F.coalesce("_lemmas", empty)).drop("_lemmas")
+def _by_token(df: DataFrame, column: str, table: DataFrame, value: Column) -> DataFrame:
+    """Replace each array in ``column`` by the values of its tokens, in their
+    order and without nulls.  ``value`` may use the token, ``_tok``, and the
+    columns of ``table``, which is joined on it.
+
+    Arrays are told apart by their content, so rows need no key, and equal
+    arrays are worked on once."""
+    df = df.withColumn("_key", F.sha2(F.array_join(column, "\n"), 256))
+    tokens = df.select("_key", column).dropDuplicates(["_key"]).select("_key", F.posexplode(column).alias("_pos", "_tok"))
+    values = tokens.join(table, "_tok", "left").select("_key", "_pos", value.alias("_value")).where("_value is not null")
+    arrays = values.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("_pos", "_value"))).alias("_pairs"))
+    found = F.coalesce("_pairs._value", F.array().cast("array<string>"))
+    return df.join(arrays, "_key", "left").withColumn(column, F.when(F.col(column).isNotNull(), found)).drop("_key", "_pairs")
+
+
+def without_stop_words(
+    df: DataFrame, columns: list[str], stop_words: list[str] | DataFrame,
+    lemmas: bool = True, max_stop_words: int = MAX_STOP_WORDS,
+) -> DataFrame:
+    """Drop stop words from token arrays; with ``lemmas``, apply the whole
+    lemma filter.
+
+    ``stop_words`` is a list or a (word) DataFrame of any size.  One above
+    ``max_stop_words`` rows is joined to the tokens instead of being written
+    into the plan; the result is the same."""
+    if isinstance(stop_words, DataFrame):
+        try:
+            stop_words = stop_word_list(stop_words, max_stop_words)
+        except ReferenceTableTooLarge:
+            stops = stop_words.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop")).distinct()
+            token, kept = F.col("_tok"), F.col("_stop").isNull()
+            value = F.when(kept, token)
+            if lemmas:
+                value = F.when(is_word(token) & kept, token).when(is_number(token), F.lit(NUMBER_TOKEN))
+            for c in columns:
+                df = _by_token(df, c, stops, value)
+            return df
+    rule = filter_lemmas if lemmas else drop_stop_words
+    return df.withColumns({c: rule(F.col(c), stop_words) for c in columns})
 
 
 def lemmatize_pages(
     pages: DataFrame,
     lemmatizer: Lemmatizer,
-    stop_words,
+    stop_words: list[str] | DataFrame,
     fields=("summary", "body"),
     max_stop_words: int = MAX_STOP_WORDS,
 ) -> DataFrame:
@@ -145,21 +149,10 @@ def lemmatize_pages(
 
     Each field goes through normalize, tokenize, lemmatize and the lemma
     filter on its own; id and title pass through and no page is dropped.
-    ``stop_words`` is a list or a (word) DataFrame; a DataFrame above
-    ``max_stop_words`` rows is applied with a join instead of a set."""
-    stop_list = stop_words
-    if isinstance(stop_words, DataFrame):
-        try:
-            stop_list = stop_word_list(stop_words, max_stop_words)
-        except ReferenceTableTooLarge:
-            stop_list = None
+    ``stop_words`` is a list or a (word) DataFrame of any size."""
     df = pages.select("id", "title", *[tokenize(normalize(F.col(f))).alias(f) for f in fields])
-    df = lemmatizer.apply(df, "id", list(fields))
-    if stop_list is None:
-        for f in fields:
-            df = _join_filter(df, ["id"], f, stop_words)
-        return df.select("id", "title", *fields)
-    return df.select("id", "title", *[filter_lemmas(F.col(f), stop_list).alias(f) for f in fields])
+    df = without_stop_words(lemmatizer.apply(df, list(fields)), list(fields), stop_words, max_stop_words=max_stop_words)
+    return df.select("id", "title", *fields)
 
 
 def export_lemmas(lemmatized: DataFrame) -> DataFrame:

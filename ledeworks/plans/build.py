@@ -29,7 +29,7 @@ from ledeworks.operators import pages as page_ops
 from ledeworks.operators import revisions as rev_ops
 from ledeworks.operators import stats as st
 from ledeworks.operators import vocabulary as voc
-from ledeworks.operators.lemmas import Lemmatizer, export_lemmas, lemmatize_pages, stop_word_list
+from ledeworks.operators.lemmas import Lemmatizer, export_lemmas, lemmatize_pages
 from ledeworks.sources import records as rec
 from ledeworks.sources.dump import scan_dump
 from ledeworks.sources.tables import spread
@@ -255,8 +255,7 @@ def build_dataset(
             # lemma chain), so they stream straight into it without a write.
             pages_df = parse_to_pages(spark, options)
         lemmatizer = Lemmatizer(spark, spark.read.parquet(options.lexicon))
-        stops = stop_word_list(spark.read.parquet(options.stop_words))
-        lemmatized = lemmatize_pages(pages_df, lemmatizer, stops)
+        lemmatized = lemmatize_pages(pages_df, lemmatizer, spark.read.parquet(options.stop_words))
 
     if LEMMATIZED in paths:
         if not done[LEMMATIZED]:

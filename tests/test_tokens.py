@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledeworks.functions import text as T
 from ledeworks.operators import stats as st
 from ledeworks.operators import vocabulary as voc
-from ledeworks.operators.lemmas import Lemmatizer, export_lemmas, lemmatize_pages, stop_word_list
+from ledeworks.operators.lemmas import MAX_STOP_WORDS, Lemmatizer, export_lemmas, lemmatize_pages, stop_word_list, without_stop_words
 from ledeworks.plans import text as X
 
 
@@ -47,6 +47,17 @@ def test_lookup_and_join_strategies_agree(spark, small):
     assert j.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
 
 
+@pytest.mark.parametrize("lemmas", [True, False])
+def test_stop_lists_of_any_size(spark, lemmas):
+    """A list beyond the bound gives what its relevant words give; repeated
+    rows, empty and null arrays stay as they are."""
+    rows = [(1, ["the", "old", "house", "12", "house"]), (1, ["the", "the"]), (1, ["the", "the"]), (2, []), (3, None), (None, ["house", "the"])]
+    tokens = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    many = spark.range(MAX_STOP_WORDS + 1).select(F.concat(F.lit("w"), "id").alias("word")).union(spark.createDataFrame([("the",), ("the",)], "word string"))
+    result = lambda stops: sorted(map(repr, without_stop_words(tokens, ["tokens"], stops, lemmas).collect()))
+    assert result(many) == result(["the"])
+
+
 def test_lemma_chain_matches_reference(spark, pages, lemmatized, reference):
     lex, stops = reference
     normalized = {r.id: (r.s, r.b) for r in pages.select(
