@@ -30,10 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.  Rows
+    that repeat an id and its text are one document.  Ids can't tell documents
+    without an id apart, so only equal texts among these go."""
     groups = jaccard_components(docs)
-    kept = groups.where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    kept = groups.where("doc_id = component_id or doc_id is null").groupBy("doc_id").agg(F.count("*").alias("n")).checkpoint()
+    rows_of = lambda ids: docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
+    return rows_of(kept.where("n = 1")).union(rows_of(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
