@@ -57,7 +57,8 @@ class WordIds(dict):
     as 32-bit integers and remembered up to ``limit`` parts."""
 
     # In texts of these characters, words and signs are encoded on their own.
-    PLAIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿŒœŸ]*")
+    # U+001C to U+001F are white space in Python, but have tokens.
+    PLAIN = re.compile(r"[\x00-\x1B\x20-\x7FÀ-ÖØ-öø-ÿŒœŸ]*")
     PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[A-Za-zÀ-ÖØ-öø-ÿŒœŸ]+|[0-9]|[^\sA-Za-z0-9À-ÖØ-öø-ÿŒœŸ]+", re.IGNORECASE)
 
     def __init__(self, path: str, limit: int = 600_000):
