@@ -27,9 +27,11 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# Long words and names of one case are as rare to a tokenizer as random letters, so a string needs one of these.
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 # Digests (32, 40, 56, 64, 96 or 128 hexadecimal digits), UUIDs, numbers and dates.
-KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+)")
+KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[0-9-]{8,10}T[0-9]{6,}Z?)")
 
 
 @cache
@@ -51,7 +53,7 @@ def find_in(text: str, encoding: tiktoken.Encoding, least_ratio: float) -> list[
     known = list(found)
     for m in CANDIDATE.finditer(text):
         if (
-            re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not KNOWN.fullmatch(m[0])
+            MIXED.search(m[0]) and not KNOWN.fullmatch(m[0])
             and not any(a < m.end() and m.start() < b for a, _, b in known)
             and len(m[0]) < least_ratio * len(encoding.encode_ordinary(m[0]))
         ):
@@ -64,9 +66,10 @@ def find_secrets(docs: DataFrame, ranks: str, text_column: str = "text", least_r
     points, by start) and cuts (the same places, merged where they overlap).
 
     ``ranks`` is the path, the same on every machine, of a tokenizer's rank
-    file.  A string of 20 or more characters with letters and digits counts as
-    random if it has fewer than ``least_ratio`` characters per token and is
-    not a digest, UUID or number.  Null and empty texts have no secrets."""
+    file.  A string of 16 or more characters counts as random if it has a digit
+    or a lower-case letter before an upper-case one, has fewer than
+    ``least_ratio`` characters per token, and is not a digest, UUID, number or
+    date.  Null and empty texts have no secrets."""
     span = [("start", pa.int32()), ("end", pa.int32())]
     kind = pa.struct([("found", pa.list_(pa.struct([("kind", pa.string()), *span]))), ("cuts", pa.list_(pa.struct(span)))])
 
