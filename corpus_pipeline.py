@@ -30,12 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.  Rows
-    that repeat an id and its text are one document.  Ids can't tell documents
-    without an id apart, so only equal texts among these go."""
-    groups = jaccard_components(docs)
-    kept = groups.where("doc_id = component_id or doc_id is null").groupBy("doc_id").agg(F.count("*").alias("n")).checkpoint()
-    rows_of = lambda ids: docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
+    """One document of each near-duplicate group: the one with the smallest id,
+    or one without an id if none has any.  Rows that repeat an id and its text
+    are one document; one id may stand for several texts."""
+    key = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.coalesce(F.unhex(F.md5("text")), F.lit(b"")).alias("text"))
+    keyed = docs.withColumn("document", key)
+    groups = jaccard_components(keyed, "document")
+    kept = groups.where("document = component_id").groupBy("document").agg(F.count("*").alias("n")).checkpoint()
+    rows_of = lambda some: keyed.join(some, "document", "left_semi").drop("document")
     return rows_of(kept.where("n = 1")).union(rows_of(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))
 
 
