@@ -25,18 +25,17 @@ from pyspark.sql import functions as F
 
 from ledeworks.llm.annotate import slices
 from ledeworks.llm.components import connected_components
-from ledeworks.llm.words import SPACED, WordHashes, joined, mix, shingles, utf8
+from ledeworks.llm.words import SPACED, joined, mix, shingles, utf8, word_hashes
 from ledeworks.session import fresh_dir, shared_dir
 from ledeworks.sources.tables import read_table
 
 ENTRIES = "part int, keys binary, nodes binary, sizes binary"
-PART = 2_000_000  # entries of the incidence matrix that one task holds
-HASHES = WordHashes()
+PART = 1_000_000  # entries of the incidence matrix that one task holds
 
 
 def _set(text: bytes | None, words: int) -> tuple[np.ndarray, int]:
     """A text's shingles and the node that stands for this set."""
-    found = shingles(HASHES.of((text or b"").translate(SPACED).split()), words)
+    found = shingles(word_hashes((text or b"").translate(SPACED).split()), words)
     node = int(np.bitwise_xor.reduce(mix(found + np.uint64(len(found))))) if len(found) else 0
     return found, node - (1 << 64) if node >> 63 else node
 
@@ -96,9 +95,10 @@ def _shared(parts: int):
         keys, nodes, sizes = (joined(table.column(c).to_pylist(), k)
                               for c, k in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32)))
         order = np.lexsort((nodes, keys))
-        keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+        keys, nodes = keys[order], nodes[order]
         new = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]
-        keys, nodes, sizes = keys[new], nodes[new], sizes[new]
+        keys, nodes, sizes = keys[new], nodes[new], sizes[order[new]]
+        del order, new
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         counts = np.diff(np.r_[starts, len(keys)])
         counts = np.repeat(counts, counts).astype(np.int32)

@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeworks.llm.annotate import annotate
-from ledeworks.llm.words import ALPHANUMERIC, WordHashes, shingles, utf8
+from ledeworks.llm.words import ALPHANUMERIC, shingles, utf8, word_hashes
 from ledeworks.session import shared_dir
 from ledeworks.sources.tables import read_table
 
 INSULTS = "idiot moron stupid loser scum trash pathetic worthless disgusting clown imbecile dumb filthy vermin".split()
 STARTS = (4, 5, 6, 7)  # lengths of word starts, in bytes
 GROUPS = 8  # voters that share the lexicon
-HASHES = WordHashes()
 
 
 def word_terms(word: bytes) -> list[bytes]:
@@ -42,7 +41,7 @@ def text_words(text: bytes | None) -> set[bytes]:
 def _sketches(batch: pa.RecordBatch, texts: pa.Array) -> pa.Array:
     """The least hash of a text's three-word runs: mostly equal in copies with
     small changes, which would otherwise lift all of their words."""
-    least = (shingles(HASHES.of((t or b"").translate(ALPHANUMERIC).split()), 3)[:1] for t in utf8(texts))
+    least = (shingles(word_hashes((t or b"").translate(ALPHANUMERIC).split()), 3)[:1] for t in utf8(texts))
     return pa.array([int(x[0] >> np.uint64(1)) if len(x) else None for x in least], pa.int64())
 
 

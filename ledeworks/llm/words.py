@@ -31,22 +31,9 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to ``limit`` words."""
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = value
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -56,6 +43,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` successive words.  A
     shorter text gives its whole word sequence as one shingle; no words give
@@ -66,7 +59,7 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     out = np.full(len(hashes) - n + 1, n, np.uint64)
     for k in range(n):
         out = mix(out + hashes[k : len(hashes) - n + 1 + k])
-    return np.unique(out)
+    return distinct(out)
 
 
 def joined(blobs: Iterable[bytes], kind) -> np.ndarray:
