@@ -87,10 +87,11 @@ class WordIds(dict):
         words = [p for p in parts if p.isalpha()]
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(cuts) == len(some):
-                self.update(zip(some, (x.tobytes() for x in np.split(ids, cuts[:-1]))))
+                whole = ids.tobytes()
+                self.update(zip(some, [whole[a:b] for a, b in zip([0, *cuts], cuts)]))
         rest = [p for p in parts if p not in self]
         for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self[part] = np.array(found.ids, np.uint32).tobytes()
