@@ -29,6 +29,13 @@ def slices(batch: pa.RecordBatch, column: int, most: int = 8 << 20) -> Iterator[
         yield batch.slice(start)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``docs`` has no such column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def annotate(
     docs: DataFrame, text_column: str, into: str, kind: str,
     compute: Callable[[pa.RecordBatch, pa.Array], pa.Array],

@@ -10,6 +10,7 @@ be part of an occurrence and are left out of the index.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeworks.llm.annotate import SPANS, annotate, cut_spans
+from ledeworks.llm.annotate import SPANS, annotate, free_name
 from ledeworks.llm.fm_index import FMIndex
 from ledeworks.llm.words import ALPHANUMERIC, utf8
+from ledeworks.session import shared_dir
 from ledeworks.sources.tables import read_table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -100,9 +102,18 @@ def _scan(phrases: Phrases, into: str):
     return compute
 
 
+def phrase_blocks(benchmark: DataFrame, item_column: str, item_text: str, window: int, block_chars: int) -> Iterator[Phrases]:
+    """The benchmark's windows, in blocks of about ``block_chars`` characters."""
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text"))
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    for k in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
+        yield Phrases([tuple(r) for r in part.collect()], window)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-    item_text: str = "text", window: int = 10, into: str = "leaks", block_chars: int = 64 << 20,
+    item_text: str = "text", window: int = 10, into: str = "leaks", block_chars: int = 4 << 20,
 ) -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, n_hit (words inside an
     occurrence of ``window`` successive benchmark words), items (ids, as
@@ -115,24 +126,61 @@ def find_leaks(
     for n_hit, not for items.  The benchmark is sent to the tasks in blocks of
     about ``block_chars`` characters, one scan for each, so it may have any
     size."""
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // block_chars + 1
     docs = docs.drop(into)
-    for k in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
-        phrases = Phrases([tuple(r) for r in part.collect()], window)
+    for phrases in phrase_blocks(benchmark, item_column, item_text, window, block_chars):
         docs = annotate(docs, text_column, into, FIELDS, _scan(phrases, into))
     return docs
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
-    """``docs`` without the benchmark passages in their texts.  A text that
-    held nothing else goes as a row; all other rows stay."""
-    leaks = options.get("into", "leaks")
-    found = find_leaks(docs, benchmark, text_column, **options)
-    cut = cut_spans(F.col(text_column), F.col(f"{leaks}.spans"), " ")
-    return found.where(f"{leaks}.n_hit = 0 or {leaks}.n_hit < {leaks}.n_words").withColumn(text_column, cut).drop(leaks)
+def _remove(phrases: Phrases):
+    """Cut passages out of texts until none is left: a cut brings words
+    together that may be a passage again.  ``cuts`` counts the rounds; a text
+    of nothing but passages becomes null."""
+    scan = _scan(phrases, "leaks")
+
+    def compute(batch: pa.RecordBatch, texts: pa.Array) -> pa.Array:
+        values, cuts = texts.to_pylist(), [0] * len(texts)
+        left = range(len(values))
+        while left:
+            some = pa.array([values[i] for i in left], pa.string())
+            again = []
+            for i, found in zip(left, scan(pa.record_batch([some], ["text"]), some).to_pylist()):
+                if not found["n_hit"]:
+                    continue
+                cuts[i] += 1
+                if found["n_hit"] == found["n_words"]:
+                    values[i] = None
+                    continue
+                edges = [0, *(e for s in found["spans"] for e in (s["start"], s["end"])), len(values[i])]
+                values[i] = " ".join(values[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
+                again.append(i)
+            left = again
+        return pa.StructArray.from_arrays([pa.array(values, pa.string()), pa.array(cuts, pa.int32())], ["text", "cuts"])
+
+    return compute
+
+
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
+    item_text: str = "text", window: int = 10, block_chars: int = 4 << 20,
+) -> DataFrame:
+    """``docs`` without the benchmark passages in their texts: ``find_leaks``
+    finds none in the result.  A text that held nothing else goes as a row; all
+    other rows, null texts too, and all columns stay."""
+    names, cut = docs.columns, free_name(docs, "cut")
+    blocks = list(phrase_blocks(benchmark, item_column, item_text, window, block_chars))
+    total = free_name(docs, "cuts")
+    while True:
+        docs = docs.withColumn(total, F.lit(0))
+        for phrases in blocks:
+            docs = annotate(docs, text_column, cut, "text string, cuts int", _remove(phrases)).where(f"{cut}.text is not null or {cut}.cuts = 0")
+            docs = docs.withColumns({text_column: F.col(f"{cut}.text"), total: F.col(total) + F.col(f"{cut}.cuts")}).drop(cut)
+        if len(blocks) == 1:
+            return docs.select(names)
+        shared_dir(docs.sparkSession)
+        docs = docs.checkpoint()  # a cut for one block may make a passage of another
+        if docs.where(F.col(total) > 0).isEmpty():
+            return docs.select(names)
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeworks.llm.annotate import SPANS, annotate, cut_spans
+from ledeworks.llm.annotate import SPANS, annotate, cut_spans, free_name
 from ledeworks.sources.tables import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -94,9 +94,11 @@ def rank_file() -> str:
 
 
 def redact_secrets(docs: DataFrame, ranks: str, text_column: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in a text replaced by ``mark``."""
-    found = find_secrets(docs, ranks, text_column)
-    return found.withColumn(text_column, cut_spans(F.col(text_column), F.col("secrets.cuts"), mark)).drop("secrets")
+    """``docs`` with each secret in a text replaced by ``mark``.  All columns
+    stay."""
+    into = free_name(docs, "secrets")
+    found = find_secrets(docs, ranks, text_column, into=into)
+    return found.withColumn(text_column, cut_spans(F.col(text_column), F.col(f"{into}.cuts"), mark)).drop(into)
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

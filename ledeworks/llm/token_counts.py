@@ -111,6 +111,9 @@ class Counter(dict):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        rules = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or rules.get("type") != "ByteLevel" or rules.get("add_prefix_space") or not rules.get("use_regex", True):
+            raise ValueError(f"{path} is no byte-level tokenizer without a normaliser; other rules are not compiled")
         visible = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
         hidden = [b for b in range(256) if b not in visible]
         plain = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -185,7 +188,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_column: str = "text", int
     """``docs`` with a struct column ``into``: n_bytes (UTF-8) and n_tokens.
 
     ``tokenizer`` is the path, the same on every machine, of a byte-level BPE
-    tokenizer in JSON.  Null and empty texts have no bytes and no tokens."""
+    tokenizer in JSON; one with other rules is an error.  Null and empty texts have no bytes and no tokens."""
 
     def compute(batch: pa.RecordBatch, texts: pa.Array) -> pa.Array:
         values = [t or "" for t in texts.to_pylist()]

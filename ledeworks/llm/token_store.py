@@ -11,6 +11,7 @@ long its planes are.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -52,9 +53,21 @@ def unpack_planes(data: bytes, sizes: list[int], width: int, count: int) -> np.n
     return ids
 
 
+# The normaliser, pre-tokenizer and word ending that ``WordIds.PARTS`` follows.
+RULES = [
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "</w>",
+]
+
+
 class WordIds(dict):
     """Token ids of text parts by a tokenizer that drops white space, packed
-    as 32-bit integers and remembered up to ``limit`` parts."""
+    as 32-bit integers and remembered up to ``limit`` parts.  A tokenizer with
+    other rules than ``RULES`` encodes each text as a whole."""
 
     # In texts of these characters, words and signs are encoded on their own.
     # U+001C to U+001F are white space in Python, but have tokens.
@@ -69,13 +82,16 @@ class WordIds(dict):
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = self.tokenizer.get_vocab_size().bit_length()
         self.limit = limit
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self.known = [spec["normalizer"], spec["pre_tokenizer"], spec["model"].get("end_of_word_suffix")] == RULES
         ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             ends[i] = token.endswith("</w>")
         self.ends = ends
 
     def _parts(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
+        if not self.known or any(s in text for s in self.special):
             return [text]
         return self.PARTS.findall(text) if self.PLAIN.fullmatch(text) else [text]
 
@@ -84,7 +100,7 @@ class WordIds(dict):
         are cut where a token ends a word."""
         if len(self) > self.limit:
             self.clear()
-        words = [p for p in parts if p.isalpha()]
+        words = [p for p in parts if p.isalpha()] if self.known else []
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
