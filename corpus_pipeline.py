@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  ``sf_dir``
-is the folder of the input tables.
+is the folder of the input tables.  Null and empty texts pass all stages (as
+near duplicates they are never copies of another text).  Extra columns stay
+whatever their names, but ``pieces``, which the last stage fills.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeworks.llm.annotate import free_name
 from ledeworks.llm.decontaminate import remove_leaks
 from ledeworks.llm.jaccard_join import jaccard_components
 from ledeworks.llm.secrets import rank_file, redact_secrets
@@ -25,8 +28,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7."""
-    model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.7").drop("toxicity")
+    model, score = train_toxicity(docs, read_table(spark, sf_dir, "labels")), free_name(docs, "toxicity")
+    return score_toxicity(docs, model, into=score).where(F.col(score) < 0.7).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     key = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
         F.coalesce(F.unhex(F.md5("text")), F.lit(b"")).alias("text"))
-    keyed = docs.withColumn("document", key)
-    groups = jaccard_components(keyed, "document")
-    kept = groups.where("document = component_id").groupBy("document").agg(F.count("*").alias("n")).checkpoint()
-    rows_of = lambda some: keyed.join(some, "document", "left_semi").drop("document")
+    name = free_name(docs, "document")
+    keyed = docs.withColumn(name, key)
+    groups = jaccard_components(keyed, name)
+    kept = groups.where(F.col(name) == F.col("component_id")).groupBy(name).agg(F.count("*").alias("n")).checkpoint()
+    rows_of = lambda some: keyed.join(some, name, "left_semi").drop(name)
     return rows_of(kept.where("n = 1")).union(rows_of(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))
 
 
