@@ -1,13 +1,12 @@
 """The dataset build: one parse of the dump feeds the page table, the
 lemmatized table and the vocabulary file, with their statistics.
 
-Outputs are committed atomically.  Each output is written to a fresh staging
-folder under ``<output base>/_staging/`` together with a small manifest
-(``_build.json``: the build options and the row count), and only then renamed
-to its final path.  A reader therefore sees a complete output or none, and a
-rerun can tell complete outputs (final path with a matching manifest) from
-outputs that were never finished (no final path).  Staging folders of a run
-that stopped part-way are left where they are; they are never read.
+An output is complete once its path holds a small manifest (``_build.json``:
+the build options and the row count), which is written last.  All rows are
+first written to a fresh folder under ``<output base>/_staging/``, noted there
+as complete, and then moved to the path.  Where the storage cannot move a folder
+in one step, a stopped run may leave a part of the files behind; a rerun finds
+the note and moves the rest.  Staging folders without a note are never read.
 
 Later outputs read earlier ones back from storage (lemmas from the written
 page table, the vocabulary from the written lemmatized table), which cuts
@@ -17,6 +16,7 @@ the lineage: a lost executor costs a re-read, not a re-parse of the dump.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
@@ -158,7 +158,7 @@ def lemma_arrays_from_export(exported: DataFrame) -> DataFrame:
     return exported.select("id", "title", arr("summary").alias("summary"), arr("body").alias("body"))
 
 
-class _Outputs:
+class Outputs:
     """Staged, manifest-carrying outputs under one base folder."""
 
     def __init__(self, spark: SparkSession, options: BuildOptions):
@@ -168,28 +168,61 @@ class _Outputs:
         self.run = ss.run_id()
 
     def complete(self, path: str) -> bool:
-        """True if ``path`` holds a finished output of these options."""
-        if not ss.exists(self.spark, path):
-            return False
-        text = ss.read_small_file(self.spark, path + "/" + MANIFEST)
+        """True if ``path`` holds a finished output of these options, or if
+        only its move to ``path`` had to be finished."""
+        text = ss.read_small_file(self.spark, path + "/" + MANIFEST) or self._finish_move(path)
         if text is None:
-            raise OutputExistsError(f"{path} exists but was not written by a dataset build")
-        found = json.loads(text)
-        if json.dumps(found.get("options"), sort_keys=True) != self.manifest_options:
+            if ss.exists(self.spark, path):
+                raise OutputExistsError(f"{path} exists but was not written by a dataset build")
+            return False
+        if json.dumps(json.loads(text).get("options"), sort_keys=True) != self.manifest_options:
             raise OutputExistsError(f"{path} was written with other options")
         return True
 
+    def _finish_move(self, path: str) -> str | None:
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        folder = self.options.path("_staging")
+        for note in ss.list_files(self.spark, folder):
+            staging = f"{folder}/{note.removesuffix('.json')}"
+            if re.fullmatch(re.escape(name) + r"-[0-9a-f]{12}\.json", note) and (ss.exists(self.spark, staging) or ss.exists(self.spark, path)):
+                text = ss.read_small_file(self.spark, f"{folder}/{note}")
+                self._publish(staging, path, text)
+                return text
+        return None
+
+    def _publish(self, staging: str, path: str, manifest: str) -> None:
+        """Move complete rows into place, then mark them as complete."""
+        if ss.exists(self.spark, path) or not ss.rename(self.spark, staging, path):
+            there = set(ss.list_files(self.spark, path))
+            for file in ss.list_files(self.spark, staging):
+                if file not in there and not ss.move_file(self.spark, f"{staging}/{file}", f"{path}/{file}"):
+                    raise OSError(f"could not move {staging}/{file} to {path}")
+        ss.write_small_file(self.spark, path + "/" + MANIFEST, manifest)
+
     def commit(self, kind: str, path: str, write: Callable[[str], int]) -> None:
-        """Write to a staging folder, add the manifest, rename into place."""
+        """Let ``write`` fill a staging folder, and publish it at ``path``."""
         name = path.rstrip("/").rsplit("/", 1)[-1]
         staging = self.options.path(f"_staging/{name}-{self.run}")
         rows = write(staging)
-        manifest = json.dumps({"output": kind, "rows": rows, "options": json.loads(self.manifest_options)})
-        ss.write_small_file(self.spark, staging + "/" + MANIFEST, manifest)
         if ss.exists(self.spark, path):
             raise OutputExistsError(f"{path} appeared while the build ran")
-        if not ss.rename(self.spark, staging, path):
-            raise OSError(f"could not move {staging} to {path}")
+        manifest = json.dumps({"output": kind, "rows": rows, "options": json.loads(self.manifest_options)})
+        ss.write_small_file(self.spark, staging + ".json", manifest)
+        self._publish(staging, path, manifest)
+
+
+def write_table(rows: DataFrame, path: str) -> int:
+    """Write rows as Parquet; their number."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path).count()
+
+
+def write_vocabulary(vocab: DataFrame, path: str) -> int:
+    """Write ``word<TAB>count`` lines as one file, the most frequent first;
+    their number."""
+    lines = vocab.select("word", "count", F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
+    write_single_text_file(lines, path, [F.col("count").desc(), F.col("word").asc()])
+    return vocab.sparkSession.read.text(path).count()
 
 
 def build_dataset(
@@ -198,6 +231,7 @@ def build_dataset(
     resume: bool = False,
     on_output_done: Callable[[str, str], None] | None = None,
     show: bool = True,
+    pages: DataFrame | None = None,
 ) -> BuildResult:
     """Run the dataset build and return one report row per output:
     output, path, row_count (rows a read of the path returns; lines for the
@@ -207,9 +241,10 @@ def build_dataset(
     exists.  With ``resume`` finished outputs of the same options are kept
     and reported, and only missing ones are built; an output written with
     other options is an error.  ``on_output_done(kind, path)`` is called
-    after each output is committed."""
+    after each output is committed.  ``pages`` is the article table, where it
+    was made before; else the input is parsed."""
     options.validate()
-    outs = _Outputs(spark, options)
+    outs = Outputs(spark, options)
     todo = options.outputs()
     done = {}
     for kind, path in todo:
@@ -227,15 +262,10 @@ def build_dataset(
     if PAGES in paths:
         if not done[PAGES]:
             observed = Observation("skipped_records")
-            built = parse_to_pages(spark, options, observed)
-
-            def write_pages(target: str) -> int:
-                built.write.mode("errorifexists").parquet(target)
-                return spark.read.parquet(target).count()
-
-            outs.commit(PAGES, paths[PAGES], write_pages)
-            skipped = dict(observed.get)
-            if show:
+            built = parse_to_pages(spark, options, observed) if pages is None else pages
+            outs.commit(PAGES, paths[PAGES], lambda target: write_table(built, target))
+            skipped = dict(observed.get) if pages is None else None
+            if show and skipped is not None:
                 print("Records read and skipped: " + ", ".join(f"{k} {v}" for k, v in skipped.items()))
             if on_output_done:
                 on_output_done(PAGES, paths[PAGES])
@@ -253,19 +283,14 @@ def build_dataset(
         if pages_df is None:
             # Vocabulary-only run: the parsed pages have one consumer (the
             # lemma chain), so they stream straight into it without a write.
-            pages_df = parse_to_pages(spark, options)
+            pages_df = parse_to_pages(spark, options) if pages is None else pages
         lemmatizer = Lemmatizer(spark, spark.read.parquet(options.lexicon))
         lemmatized = lemmatize_pages(pages_df, lemmatizer, spark.read.parquet(options.stop_words))
 
     if LEMMATIZED in paths:
         if not done[LEMMATIZED]:
             exported = export_lemmas(lemmatized)
-
-            def write_lemmas(target: str) -> int:
-                exported.write.mode("errorifexists").parquet(target)
-                return spark.read.parquet(target).count()
-
-            outs.commit(LEMMATIZED, paths[LEMMATIZED], write_lemmas)
+            outs.commit(LEMMATIZED, paths[LEMMATIZED], lambda target: write_table(exported, target))
             if on_output_done:
                 on_output_done(LEMMATIZED, paths[LEMMATIZED])
         lemmatized = lemma_arrays_from_export(spark.read.parquet(paths[LEMMATIZED]))
@@ -276,15 +301,7 @@ def build_dataset(
 
     if VOCABULARY in paths and not done[VOCABULARY]:
         vocab = voc.vocabulary(lemmatized)
-
-        def write_vocab(target: str) -> int:
-            lines = vocab.select(
-                "word", "count", F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")
-            )
-            write_single_text_file(lines, target, [F.col("count").desc(), F.col("word").asc()])
-            return spark.read.text(target).count()
-
-        outs.commit(VOCABULARY, paths[VOCABULARY], write_vocab)
+        outs.commit(VOCABULARY, paths[VOCABULARY], lambda target: write_vocabulary(vocab, target))
         if on_output_done:
             on_output_done(VOCABULARY, paths[VOCABULARY])
 

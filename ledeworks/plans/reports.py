@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledeworks.functions.text import has_heading_marker
 from ledeworks.functions.text import internal_links as link_targets
 from ledeworks.operators import revisions as rev_ops
+from ledeworks.operators.redirects import title_key
 from ledeworks.plans.pages import candidate_links
 from ledeworks.sources import records as rec
 from ledeworks.sources.tables import raw_records, read_table
@@ -152,13 +153,6 @@ def link_in_counts(spark: SparkSession, base: str) -> DataFrame:
     return links.groupBy("target").agg(F.count(F.lit(1)).alias("pages"))
 
 
-def title_key(col):
-    """Title comparison form: '_' as space, spaces trimmed and collapsed,
-    first character upper-cased."""
-    k = F.regexp_replace(F.btrim(F.replace(col, F.lit("_"), F.lit(" ")), F.lit(" ")), " {2,}", " ")
-    return F.concat(F.upper(F.substring(k, 1, 1)), F.substr(k, F.lit(2)))
-
-
 def link_resolution(spark: SparkSession, base: str) -> DataFrame:
     """Each (candidate id, link target) with the smallest page id whose
     title has the same key form, or null.

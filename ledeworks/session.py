@@ -51,7 +51,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename of a folder this job wrote."""
+    """Rename a folder this job wrote to a path that does not exist."""
     fs, p, jvm = _fs(spark, src)
     parent = jvm.org.apache.hadoop.fs.Path(dst).getParent()
     if parent is not None:
@@ -59,6 +59,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def move_file(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, p, jvm = _fs(spark, src)
+    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
 def write_small_file(spark: SparkSession, path: str, content: str) -> None:
     """Write a small UTF-8 file (a marker or manifest), failing if it
     exists."""

@@ -52,20 +52,22 @@ def _integer(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), col.try_cast("bigint"))
 
 
-def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
+def parse_records(raw: DataFrame, keep_value: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse raw records into page fields plus ``bad_reason``.
 
     ``bad_reason`` is null for a usable record, ``'null'`` for a null value,
     ``'bad_id'`` for a well-formed record whose page id is missing or not an
     integer, and ``'malformed'`` otherwise (not well formed, truncated, not a
     ``page`` root, or a required element missing).  Also returns the revision
-    checksum fields ``sha1``, ``text_bytes`` and ``text_deleted``."""
+    checksum fields ``sha1``, ``text_bytes`` and ``text_deleted``, the title
+    that a redirect names, and the columns of ``raw`` named in ``keep``."""
     value = F.col("value")
     p = raw.select(
         "dump_file",
         "byte_offset",
         "landed_at",
         *(["value"] if keep_value else []),
+        *keep,
         value.isNull().alias("_null"),
         (value.rlike("\\A\\s*+<page[\\s>]") & value.rlike("</page>\\s*+\\z")).alias("_page_root"),
         # The parser drops a text of white space only.
@@ -96,6 +98,7 @@ def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
         "byte_offset",
         "landed_at",
         *(["value"] if keep_value else []),
+        *keep,
         id_.alias("id"),
         F.col("x.title").alias("title"),
         F.col("x.ns").try_cast("int").alias("ns"),
@@ -103,6 +106,7 @@ def parse_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
         _integer(rev.getField("parentid")).alias("parent_id"),
         rev_ts.alias("rev_ts"),
         F.col("x.redirect").isNotNull().alias("is_redirect"),
+        F.col("x.redirect._title").alias("redirect_title"),
         F.coalesce(F.nullif(text_el.getField("_VALUE"), F.lit("")), F.col("_blank"), F.lit("")).alias("text"),
         rev.getField("sha1").alias("sha1"),
         _integer(text_el.getField("_bytes")).alias("text_bytes"),
