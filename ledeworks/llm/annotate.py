@@ -38,12 +38,13 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 def annotate(
     docs: DataFrame, text_column: str, into: str, kind: str,
-    compute: Callable[[pa.RecordBatch, pa.Array], pa.Array],
+    compute: Callable[[pa.RecordBatch, pa.Array], pa.Array], finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """``docs`` with a column ``into`` of the type ``kind`` (DDL; a list of
     fields is a struct), which ``compute`` makes from each batch and its text
-    column.  A column of that
-    name is replaced, so extra columns never clash."""
+    column.  A column of that name is replaced, so extra columns never clash.
+    ``finish`` runs at the end of each task, to free what ``compute`` keeps:
+    Spark uses the same process for later jobs."""
     names = [c for c in docs.columns if c.lower() != into.lower()]
     at = [c.lower() for c in names].index(text_column.lower())
     old = [c for c in docs.columns if c.lower() == into.lower()]
@@ -52,6 +53,8 @@ def annotate(
         for whole in batches:
             for batch in slices(whole, at):
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], compute(batch, batch.column(at))], [*names, into])
+        finish()
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([docs.schema[c] for c in names]).add(into, DataType.fromDDL(kind))
     return docs.select(*names, *old).mapInArrow(run, schema)

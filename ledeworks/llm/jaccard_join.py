@@ -83,6 +83,8 @@ def _entries(docs: DataFrame, text_column: str, words: int, parts: int) -> DataF
                 nodes = np.repeat(np.fromiter(sets, np.int64, len(sets)), sizes)
                 rows = list(_dealt((keys % np.uint64(parts)).astype(np.int32), keys, nodes, np.repeat(sizes, sizes)))
                 yield from _table(rows, ["part", "keys", "nodes", "sizes"], [pa.int32(), *[pa.binary()] * 3]).to_batches()
+            del sets
+        pa.default_memory_pool().release_unused()
 
     return docs.select(text_column).mapInArrow(run, ENTRIES)
 

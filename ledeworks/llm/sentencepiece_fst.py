@@ -42,7 +42,7 @@ class Transducer(dict):
     """The compiled model; as a mapping, text parts to their ids, remembered
     up to ``limit`` parts."""
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 300_000):
         super().__init__()
         model = proto.ModelProto()
         model.ParseFromString(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())
@@ -60,7 +60,7 @@ class Transducer(dict):
         self.follow = None
         if model.trainer_spec.model_type == proto.TrainerSpec.BPE:
             rank = lambda a, b: self.cost[self.pieces[a + b]] if a + b in self.pieces else None
-            self.follow = Neighbours(rank, lambda piece: piece)
+            self.follow = Neighbours(rank, lambda piece: piece, 200_000)
         self.limit = limit
 
     def __missing__(self, part: str) -> np.ndarray:
@@ -94,6 +94,12 @@ class Transducer(dict):
         value = self[part] = np.array(ids[::-1], np.int32).tobytes()
         return value
 
+    def forget(self) -> None:
+        """Drop all that is remembered of texts."""
+        self.clear()
+        if self.follow is not None:
+            self.follow.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
         parts = self.parts.findall(self.prefix + text.replace(MARK, " ")) if text else []
@@ -130,7 +136,7 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", into:
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
 
-    return annotate(docs, text_column, into, "array<int>", compute)
+    return annotate(docs, text_column, into, "array<int>", compute, lambda: transducer(model).forget())
 
 
 def decode_pieces(rows: DataFrame, model: str, ids_column: str = "pieces", into: str = "text") -> DataFrame:

@@ -92,7 +92,7 @@ class ToxicityModel:
         for word in words:
             terms = memory.get(word)
             if terms is None:
-                if len(memory) >= 500_000:
+                if len(memory) >= 200_000:
                     memory.clear()
                 terms = memory[word] = tuple(t for t in word_terms(word) if t in self.weights)
             if terms:
