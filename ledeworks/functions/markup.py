@@ -21,6 +21,8 @@ _OPEN = "\ufdd0"
 _CLOSE = "\ufdd1"
 _MARK_START = "\ufdd2"
 _MARK_END = "\ufdd3"
+# What markup is made of, and what stands for it while entities are decoded.
+_SIGNS, _HIDDEN = "[]{}<", "\ufdd6\ufdd7\ufdd8\ufdd9\ufdda"
 
 # Level-2 section names that start the footer of an article.
 FOOTER_HEADINGS = ("See also", "References", "Notes", "Further reading", "External links")
@@ -217,9 +219,15 @@ def collapse_blank_lines(col: Column) -> Column:
 
 
 def _drop_decoded_markup(col: Column) -> Column:
-    """Delete markup that only appeared when entities were decoded."""
+    """Delete markup that only appeared when entities were decoded.  A decoded
+    pair of brackets also takes the older pair that closes or opens it."""
     col = F.regexp_replace(col, "(?is)<ref\\b[^>]*+(?:(?<=/)>|>(?:.*?</ref\\s*+>)?)|</ref\\s*+>", "")
-    col = F.regexp_replace(col, "\\[\\[++|\\]\\]++|\\{\\{++|\\}\\}++", "")
+    for k in (0, 2):
+        (o, c), (old_o, old_c) = ("\\" + x for x in _SIGNS[k : k + 2]), _HIDDEN[k : k + 2]
+        inner = f"([^{o}{c}{old_o}{old_c}]*+)"
+        col = F.regexp_replace(col, f"{o}{o}++{inner}(?:{c}{c}++|{old_c}{old_c}++)", "$1")
+        col = F.regexp_replace(col, f"{old_o}{old_o}++{inner}{c}{c}++", "$1")
+        col = F.regexp_replace(col, f"{o}{o}++|{c}{c}++", "")
     return F.regexp_replace(col, _HEADING, "$2")
 
 
@@ -231,5 +239,7 @@ def clean_markup(col: Column, depth: int = DEFAULT_DEPTH) -> Column:
     col = strip_tables(col, depth)
     col = flatten_links(col, depth)
     col = strip_format(col)
-    col = only_when(F.coalesce(col, F.lit("")), lambda x: F.instr(x, "&") > 0, lambda x: _drop_decoded_markup(decode_entities(x)))
+    # Signs that were there before stay as they are, whatever else is decoded.
+    decoded = lambda x: F.translate(_drop_decoded_markup(decode_entities(F.translate(x, _SIGNS, _HIDDEN))), _HIDDEN, _SIGNS)
+    col = only_when(F.coalesce(col, F.lit("")), lambda x: F.instr(x, "&") > 0, decoded)
     return collapse_blank_lines(col)

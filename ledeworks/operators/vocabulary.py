@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 def corpus_tokens(lemmatized: DataFrame) -> DataFrame:
     """One row per token occurrence: id, section, 0-based pos, token.
     Titles are left out; empty arrays give no rows."""
-    summary = lemmatized.select(
-        "id", F.lit("summary").alias("section"), F.posexplode("summary").alias("pos", "token")
-    )
-    body = lemmatized.select(
-        "id", F.lit("body").alias("section"), F.posexplode("body").alias("pos", "token")
-    )
-    return summary.unionByName(body).select(
-        "id", "section", F.col("pos").cast("int").alias("pos"), "token"
-    )
+    section = lambda name: F.struct(F.lit(name).alias("section"), F.col(name).alias("tokens"))
+    both = lemmatized.select("id", F.inline(F.array(section("summary"), section("body"))))
+    return both.select("id", "section", F.posexplode("tokens").alias("pos", "token")).select("id", "section", F.col("pos").cast("int").alias("pos"), "token")
 
 
 def tokens_of(lemmatized: DataFrame) -> DataFrame:

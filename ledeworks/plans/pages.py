@@ -14,6 +14,7 @@ from ledeworks.functions import markup
 from ledeworks.functions.text import internal_links as link_targets
 from ledeworks.operators import pages as page_ops
 from ledeworks.operators import revisions as rev_ops
+from ledeworks.session import fresh_dir
 from ledeworks.sources import records as rec
 from ledeworks.sources.tables import raw_records
 
@@ -59,8 +60,12 @@ def page_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bad_records(spark: SparkSession, base: str) -> DataFrame:
-    deduped = rec.dedup_records(raw_records(spark, base))
-    return rec.bad_records(rec.parse_records(deduped, keep_value=True))
+    """Write the records that cannot be parsed to a quarantine folder, print
+    their count per reason, and return them as read back."""
+    path = fresh_dir(spark, "quarantine")
+    counts = rec.write_quarantine(raw_records(spark, base), path)
+    print("Records quarantined: " + ", ".join(f"{reason} {n}" for reason, n in counts.items()))
+    return spark.read.parquet(path)
 
 
 def current_revisions(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ an integer, a missing required element) is found with column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = (
@@ -125,3 +125,13 @@ def bad_records(parsed_with_value: DataFrame) -> DataFrame:
     return parsed_with_value.filter(F.col("bad_reason").isNotNull()).select(
         "dump_file", "byte_offset", F.col("bad_reason").alias("reason"), "value"
     )
+
+
+def write_quarantine(raw: DataFrame, path: str) -> dict[str, int]:
+    """Write the records that cannot be used to ``path``, each once, and count
+    them per reason.  Only these records are shuffled, not the dump."""
+    observed = Observation("quarantined")
+    bad = dedup_records(bad_records(parse_records(raw, keep_value=True)))
+    counts = [F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in (BAD_NULL, BAD_ID, BAD_MALFORMED)]
+    bad.observe(observed, *counts).write.parquet(path)
+    return {reason: int(n) for reason, n in observed.get.items()}

@@ -206,3 +206,10 @@ def test_links_of_any_depth_are_resolved(spark):
 def test_encoded_markup_does_not_come_back(spark):
     texts = ["&lt;ref&gt;x&lt;/ref&gt; y", "&#91;&#91;a]] b", "&#61;&#61; H ==", "a &amp; b"]
     assert one_column(spark, texts, M.clean_markup) == ["y", "a b", "H", "a & b"]
+
+
+def test_other_characters_do_not_change_the_cleaning(spark):
+    texts = ["m[[1", "a {{b", "x ]] y", "a = b", "<ref>open", "== half", "a [[b]] c"]
+    plain = one_column(spark, texts, M.clean_markup)
+    assert one_column(spark, [t + " & co" for t in texts], M.clean_markup) == [t + " & co" for t in plain]
+    assert one_column(spark, ["a &lt;ref&gt;x&lt;/ref&gt; b", "&#91;&#91;c&#93;&#93;"], M.clean_markup) == ["a  b", "c"]

@@ -15,6 +15,7 @@ from ledeworks.plans import pages as P
 from ledeworks.plans import reports as R
 from ledeworks.sources import records as rec
 from ledeworks.sources.dump import scan_dump
+from ledeworks.sources.tables import raw_records
 
 
 def reference_parse(value):
@@ -228,3 +229,12 @@ def test_namespace_check(spark, odd, expected):
         if ns_of[(r.dump_file, r.byte_offset)] != implied:
             want.add(r.id)
     assert {r.id for r in R.namespace_check(spark, odd).collect()} == want
+
+
+def test_quarantine_is_written_and_counted(spark, odd, tmp):
+    raw = raw_records(spark, odd)
+    counts = rec.write_quarantine(raw, tmp + "/quarantine")
+    rows = spark.read.parquet(tmp + "/quarantine").collect()
+    want = rec.bad_records(rec.parse_records(rec.dedup_records(raw), keep_value=True)).collect()
+    assert sorted(map(repr, rows)) == sorted(map(repr, want)) and len(rows) > 2
+    assert counts == {reason: sum(r.reason == reason for r in rows) for reason in ("null", "bad_id", "malformed")}
