@@ -42,7 +42,7 @@ class Transducer(dict):
     """The compiled model; as a mapping, text parts to their ids, remembered
     up to ``limit`` parts."""
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
         model = proto.ModelProto()
         model.ParseFromString(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())
@@ -60,7 +60,7 @@ class Transducer(dict):
         self.follow = None
         if model.trainer_spec.model_type == proto.TrainerSpec.BPE:
             rank = lambda a, b: self.cost[self.pieces[a + b]] if a + b in self.pieces else None
-            self.follow = Neighbours(rank, lambda piece: piece, 200_000)
+            self.follow = Neighbours(rank, lambda piece: piece, 300_000)
         self.limit = limit
 
     def __missing__(self, part: str) -> np.ndarray:
