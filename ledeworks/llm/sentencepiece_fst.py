@@ -60,7 +60,7 @@ class Transducer(dict):
         self.follow = None
         if model.trainer_spec.model_type == proto.TrainerSpec.BPE:
             rank = lambda a, b: self.cost[self.pieces[a + b]] if a + b in self.pieces else None
-            self.follow = Neighbours(rank, lambda piece: piece, 300_000)
+            self.follow = Neighbours(rank, lambda piece: piece)
         self.limit = limit
 
     def __missing__(self, part: str) -> np.ndarray:
@@ -75,6 +75,7 @@ class Transducer(dict):
                 piece = text[start:end]
                 number = self.pieces.get(piece)
                 if number is not None or end == start + 1:
+                    piece = piece if number is None else self.names[number]  # one copy of each piece in memory
                     if self.follow is None:
                         total = weight + (UNLIKELY if number is None else self.cost[number])
                         if best[end] is None or total < best[end][0]:
@@ -94,12 +95,6 @@ class Transducer(dict):
         value = self[part] = np.array(ids[::-1], np.int32).tobytes()
         return value
 
-    def forget(self) -> None:
-        """Drop all that is remembered of texts."""
-        self.clear()
-        if self.follow is not None:
-            self.follow.clear()
-
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
         parts = self.parts.findall(self.prefix + text.replace(MARK, " ")) if text else []
@@ -136,7 +131,7 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", into:
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
 
-    return annotate(docs, text_column, into, "array<int>", compute, lambda: transducer(model).forget())
+    return annotate(docs, text_column, into, "array<int>", compute, lambda: transducer(model).clear())
 
 
 def decode_pieces(rows: DataFrame, model: str, ids_column: str = "pieces", into: str = "text") -> DataFrame:
