@@ -131,7 +131,8 @@ def write_quarantine(raw: DataFrame, path: str) -> dict[str, int]:
     """Write the records that cannot be used to ``path``, each once, and count
     them per reason.  Only these records are shuffled, not the dump."""
     observed = Observation("quarantined")
-    bad = dedup_records(bad_records(parse_records(raw, keep_value=True)))
+    # Records scanned from dump files have no offset, so their text tells them apart.
+    bad = bad_records(parse_records(raw, keep_value=True)).dropDuplicates(["dump_file", "byte_offset", "value"])
     counts = [F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in (BAD_NULL, BAD_ID, BAD_MALFORMED)]
     bad.observe(observed, *counts).write.parquet(path)
     return {reason: int(n) for reason, n in observed.get.items()}
