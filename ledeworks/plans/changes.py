@@ -1,4 +1,4 @@
-"""Comparing two states of a dump: before and after its later files."""
+"""Comparing states of a dump, and successive revisions of its pages."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeworks.functions.text import has_heading_marker
+from ledeworks.operators import edits
 from ledeworks.operators.revisions import is_meta_title, revision_order
 from ledeworks.sources import records as rec
 from ledeworks.sources.tables import raw_records, read_table
@@ -48,3 +49,9 @@ def dataset_changes(spark: SparkSession, base: str) -> DataFrame:
     raw = mark_base_records(raw_records(spark, base), read_table(spark, base, "dump_files"))
     parsed = rec.parse_records(raw, keep=("in_base",)).where("bad_reason is null")
     return compare_states(parsed)
+
+
+def revision_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The lines that each revision removed from and added to the page's
+    revision before it."""
+    return edits.revision_changes(rec.parse_records(raw_records(spark, base)).where("bad_reason is null"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledeworks.operators import categories
 from ledeworks.operators import links as link_ops
 from ledeworks.operators import revisions as rev_ops
 from ledeworks.operators.redirects import resolve_redirects
@@ -33,3 +34,11 @@ def article_rank(spark: SparkSession, base: str) -> DataFrame:
     pages = _light_pages(spark, base)
     articles = pages.where("is_article").select("id", "title")
     return link_ops.rank_articles(articles, link_ops.article_links(pages))
+
+
+def category_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Articles in each category and those below it: category, direct,
+    articles, subcategories."""
+    shared_dir(spark)
+    parsed = rec.parse_records(raw_records(spark, base)).where("bad_reason is null")
+    return categories.category_totals(categories.page_categories(rev_ops.latest_by_page(parsed, ("id", "title", "text"))).checkpoint())
