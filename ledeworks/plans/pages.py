@@ -14,6 +14,7 @@ from ledeworks.functions import markup
 from ledeworks.functions.text import internal_links as link_targets
 from ledeworks.operators import pages as page_ops
 from ledeworks.operators import revisions as rev_ops
+from ledeworks.operators.sentences import split_sentences
 from ledeworks.session import fresh_dir
 from ledeworks.sources import records as rec
 from ledeworks.sources.tables import raw_records
@@ -149,3 +150,12 @@ def candidate_links(spark: SparkSession, base: str) -> DataFrame:
     """Candidate articles (before cleaning) and their link targets."""
     cands = rev_ops.candidates(_latest(spark, base))
     return cands.select("id", "title", link_targets(F.col("text")).alias("internalLinks"))
+
+
+def sentence_boundaries(spark: SparkSession, base: str) -> DataFrame:
+    """The sentences of each article's summary and body: id, section, n,
+    sentence.  The cleaned texts are written to the shared folder once."""
+    path = fresh_dir(spark, "page-texts")
+    part = lambda name: F.struct(F.lit(name).alias("section"), F.col(name).alias("text"))
+    pages(spark, base).select("id", F.inline(F.array(part("summary"), part("body")))).write.parquet(path)
+    return split_sentences(spark.read.parquet(path), ("id", "section"))
