@@ -46,6 +46,20 @@ NOTICES = {
             "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
             "or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
             "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-2.1-or-later",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+             "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+             "You should have received a copy of the GNU Lesser General Public License along with this library."],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-or-later",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+             "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+             "You should have received a copy of the GNU Affero General Public License along with this program."],
+    "ISC": ["Licensed under the ISC License.", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0.", "SPDX-License-Identifier: EPL-2.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"],
     "BSD": ["Released under the BSD License.", "Licensed under the 3-clause BSD license", "SPDX-License-Identifier: BSD-3-Clause",
             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -65,6 +79,9 @@ NOTICES = {
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Available under the Creative Commons Attribution-ShareAlike License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "public domain": ["This is free and unencumbered software released into the public domain.", "This work is in the public domain.",
+                      "The author has placed this work in the public domain."],
     "CC0": ["Released under the CC0 1.0 license.", "To the extent possible under law, the author has waived all copyright and dedicated this work to the public domain"],
     "proprietary": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved.", "No part of this work may be copied without written permission"],
 }
@@ -75,9 +92,10 @@ UNKNOWN = [
     "The commons were open to the public without permission.", "The license plate was found under the car.", "Free software is a matter of liberty, not price.",
     "Visitors may obtain a copy of the rules at the office.", "The permit is subject to the terms of the agreement between the city and the company.",
     "Permission to cross the land was granted to any farmer, free of charge.", "All the rights to the film were sold to a publisher.",
+    "Records in the public domain are kept by the city archive.", "The letter was sent by the author, cc by mistake to the whole office.",
 ]
 SPAN, PART = 24, 12  # words of a text's spans, and of the parts of a long notice
-ANCHORS = r"(?i)licen[sc]e|copyright|copied|permi|redistribut|reserved"
+ANCHORS = r"(?i)licen[sc]e|copyright|copied|permi|redistribut|reserved|public domain|cc[ -](?:by|0)|cc0|creative commons"
 FAMILIES = [*NOTICES, "unknown"]
 
 

@@ -16,19 +16,25 @@ from ledeworks.sources.tables import read_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
-# Frequent function words of English, German, French, Spanish.
+# Frequent function words: English, German, French, Spanish; Italian, Portuguese, Dutch, Polish, Czech, Swedish, Danish and
+# Norwegian, Finnish, Turkish, Romanian, Hungarian, Indonesian, Vietnamese; Russian, Ukrainian, Greek.
 STOP_WORDS = (
     "the of and to in is that for on was with are "
     "der die das und ist von zu den ein eine nicht für "
     "le la les de et un une est que dans pour sur "
-    "el los las y en es por con para del se una"
+    "el los las y en es por con para del se una "
+    "il di che non per sono os um uma não com do het een van niet dat "
+    "nie na się jest je že och att det som og er til ja ei että oli "
+    "ve bir bu için și în nu cu az és hogy nem yang dan ini itu và của là có không "
+    "и в не на что с как это і що та και το να του της"
 ).split()
 
 # Rule, measure, least and most allowed value (None: no limit).
 THRESHOLDS = [
     ("mean word length", "word_chars / n_words", 2.0, 18.0),
     ("symbols per word", "n_symbols / n_words", None, 0.3),
-    ("share of stop words", "n_stop_words / n_words", 0.02, None),
+    # Words in scripts without letter case need no stop words among them: the list has none of theirs.
+    ("share of stop words", "(n_stop_words + n_caseless_words) / n_words", 0.02, None),
     ("share of repeated lines", "n_dup_lines / n_lines", None, 0.5),
     ("share of lines with an ellipsis", "n_ellipsis_lines / n_lines", None, 0.5),
     ("share of words without a letter", "1 - n_letter_words / n_words", None, 0.5),
@@ -72,7 +78,8 @@ def measures(text: Column, window: int = 8) -> Column:
             total(F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))).alias("n_symbols"),
             total(_repeated_words(w, window)).alias("n_repeat_words"),
             total(F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS)))).alias("n_stop_words"),
-            total(F.size(F.filter(w, lambda x: F.upper(x) != F.lower(x)))).alias("n_letter_words"),
+            total(F.size(F.filter(w, lambda x: (F.upper(x) != F.lower(x)) | x.rlike(r"\p{L}")))).alias("n_letter_words"),
+            total(F.size(F.filter(w, lambda x: (F.upper(x) == F.lower(x)) & x.rlike(r"\p{L}")))).alias("n_caseless_words"),
             total(F.size(F.filter(w, lambda x: (F.length(x) > 1) & (F.upper(x) == x) & (F.lower(x) != x)))).alias("n_upper_words"),
         )
 
@@ -85,7 +92,7 @@ def measures(text: Column, window: int = 8) -> Column:
 
     both = F.struct(bind(words, counts).alias("w"), bind(lines, line_counts).alias("l"))
     return bind(both, lambda b: F.struct(
-        *(b["w"][c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words", "n_letter_words", "n_upper_words")),
+        *(b["w"][c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words", "n_letter_words", "n_caseless_words", "n_upper_words")),
         *(b["l"][c].alias(c) for c in ("n_lines", "n_dup_lines", "n_ellipsis_lines"))))
 
 
