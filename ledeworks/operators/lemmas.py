@@ -5,9 +5,11 @@ same result:
 
 * ``lookup`` (default while the lexicon is small): the lexicon is collected
   once, after its row count is checked against ``max_lookup_forms``, and
-  shipped to executors as a broadcast dictionary; a vectorized pandas UDF
-  maps each token array in place.  No shuffle: token arrays never leave the
-  partition that produced them.
+  shipped to executors as a broadcast dictionary; an Arrow UDF maps each token
+  array in place and looks up each different token of a batch once.  Tokens
+  stay in Arrow's buffers, since as Python strings they take many times the
+  memory.  No shuffle: token arrays never leave the partition that produced
+  them.
 * ``join`` (any lexicon size): tokens are exploded with their position,
   joined to the lexicon on form (Spark picks broadcast or sort-merge from the
   lexicon's size), and regrouped per token array in position order.
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,15 +52,22 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_STOP_WORDS) -> list[s
     return sorted(r[0] for r in collect_bounded(stop_words.select("word"), limit, "stop word list"))
 
 
+def with_values(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    """Lists of the same lengths, and null in the same places, over other
+    ``values``: one for each of ``lists.values``."""
+    return pa.Array.from_buffers(pa.list_(values.type), len(lists), lists.buffers()[:2], offset=lists.offset, children=[values])
+
+
 def _lookup_udf(spark: SparkSession, lexicon: DataFrame, limit: int):
     rows = collect_bounded(lexicon.select("form", "lemma"), limit, "lexicon")
     table = spark.sparkContext.broadcast({r[0]: r[1] for r in rows})
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def lemmatize_arrays(tokens: pd.Series) -> pd.Series:
-        forms = table.value
-        get = forms.get
-        return pd.Series([None if a is None else [get(t, t) for t in a] for a in tokens])
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def lemmatize_arrays(tokens: pa.Array) -> pa.Array:
+        get = table.value.get
+        coded = tokens.values.dictionary_encode()
+        lemmas = pa.array([get(t, t) for t in coded.dictionary.to_pylist()], coded.dictionary.type)
+        return with_values(tokens, lemmas.take(coded.indices))
 
     return lemmatize_arrays
 

@@ -1,8 +1,10 @@
 """Lemmatization, vocabulary and statistics against pandas computations."""
 
 import os
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -179,3 +181,18 @@ def test_heavy_words_with_pruning(spark, lemmatized):
             assert w not in got
     for w, c in got.items():
         assert counts[w] - error * n <= c <= counts[w]
+
+
+def test_repeated_tokens_are_looked_up_in_place(spark):
+    lookup = Lemmatizer(spark, spark.createDataFrame([("cats", "cat"), ("sat", "sit")], "form string, lemma string")).column
+    few = spark.createDataFrame([(["cats", "sat", "cats"],), (None,), ([],), ([None, "on"],)], "t array<string>")
+    assert [r[0] for r in few.coalesce(1).select(lookup("t")).collect()] == [["cat", "sit", "cat"], None, [], [None, "on"]]
+
+    lemmatizer = Lemmatizer(spark, spark.createDataFrame([("cats", "cat")], "form string, lemma string"))
+    many = pa.array([["cats", "sat"] * 10_000] * 100)
+    tracemalloc.start()
+    found = lemmatizer._udf.func(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[99].as_py()[:2] == ["cat", "sat"]
+    assert peak < 2e6  # one byte for each token
