@@ -2,7 +2,9 @@
 was not trained on."""
 
 import collections
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledeworks.functions.text import normalize, tokenize
@@ -63,8 +65,6 @@ def test_lemmas_follow_the_tag(spark, odd):
 def test_best_path_equals_all_paths(spark):
     import itertools
 
-    import numpy as np
-
     rng = np.random.default_rng(5)
     tags, words = list("ABC"), {w: rng.normal(size=3) for w in "xyz"}
     tagger = tagging.Tagger(tags, rng.normal(size=(4, 4, 4)), words, {})
@@ -77,3 +77,16 @@ def test_best_path_equals_all_paths(spark):
     for sentence, found in zip(sentences, tagger.tag(sentences)):
         best = max(itertools.product(range(3), repeat=len(sentence)), key=lambda path: score(sentence, path))
         assert found == [tags[t] for t in best]
+
+
+def test_a_long_sentence_takes_no_room_for_the_short_ones():
+    rng = np.random.default_rng(1)
+    tags = [str(i) for i in range(12)]
+    tagger = tagging.Tagger(tags, rng.normal(size=(13, 13, 13)), {w: rng.normal(size=12) for w in "abc"}, {})
+    long = list("abc" * 2000)
+    tracemalloc.start()
+    found = tagger.tag([["a", "b"]] * 255 + [long])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [*map(len, found)] == [2] * 255 + [len(long)]
+    assert peak < 60e6
