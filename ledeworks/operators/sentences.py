@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledeworks.session import fresh_dir
+
 # Letters and digits with inner apostrophes, hyphens and periods, and perhaps a period behind.
 WORD = r"[\p{L}\p{N}](?:[\p{L}\p{N}'’-]|\.(?=[\p{L}\p{N}]))*+\.?"
 # A capitalised word behind a word or comma on the same line, so within a sentence.
@@ -61,14 +63,22 @@ def _pieces(text: Column) -> Column:
     return F.filter(F.flatten(F.transform(F.split(text, "\n"), of_line)), lambda p: p["piece"] != "")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def split_sentences(texts: DataFrame, keys: tuple[str, ...] = ("id",), text: str = "text") -> DataFrame:
     """One row per sentence: ``keys``, n (from 1) and sentence.
 
     ``keys`` tell texts apart.  A line break always ends a sentence; null and
-    blank texts have none.  Texts are read three times, so pass a stored
-    table.  Only places behind an abbreviation are shuffled by word."""
-    counts = word_counts(texts, text)
-    cut = texts.select(*keys, _pieces(F.col(text)).alias("pieces"))
+    blank texts have none.  Texts are read twice, so pass a stored table.  Their
+    pieces and the counts of words are written to the shared folder, since each
+    is used more than once and takes most of the time.  Only places behind an
+    abbreviation are shuffled by word."""
+    counts = _stored(word_counts(texts, text), "word-counts")
+    cut = _stored(texts.select(*keys, _pieces(F.col(text)).alias("pieces")), "text-pieces")
     following = F.transform("pieces", lambda p, i: F.struct(
         i.alias("at"), p["goes_on"].alias("goes_on"), F.lower(F.regexp_extract(p["piece"], LAST_WORD, 1)).alias("word"),
         F.lower(F.regexp_extract(F.coalesce(F.get("pieces", i + 1)["piece"], F.lit("")), CAPITAL_FIRST, 1)).alias("next")))

@@ -89,3 +89,16 @@ def test_extracts_equal_a_plain_search(spark, odd):
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(g[2] == w[2] or abs(g[2] - w[2]) < 1e-12 for g, w in zip(got, want))
     assert (-1, [1], 2 / 3) in got and (-2, [], 0.0) in got and (-3, [], None) in got
+
+
+def test_each_text_is_cut_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    texts = spark.createDataFrame([(i, "Mr. Li came. He left.") for i in range(20)], "id long, text string")
+    assert sentences.split_sentences(texts.withColumn("text", counted("text"))).count() >= 20
+    assert read.value == 40  # once for the words and once for the sentences
