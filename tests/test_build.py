@@ -166,6 +166,26 @@ def test_stream_page_build(spark, small, tmp):
     assert rows(sj.read_pages(spark, tmp + "/t")) == rows(P.pages(spark, small))
 
 
+def test_stream_state_does_not_follow_shuffle_partitions(spark, tmp, monkeypatch):
+    # Made up for the test: one record.
+    value = ("<page><title>Cat</title><ns>0</ns><id>1</id><revision><id>9</id><timestamp>2020-01-01T00:00:00Z</timestamp>"
+             "<text>Lead.</text></revision></page>")
+    schema = "dump_file string, byte_offset bigint, landed_at timestamp, value string"
+    spark.createDataFrame([("a.xml", 0, None, value)], schema).write.parquet(tmp + "/landing/batch-0")
+    monkeypatch.setattr(sj, "STATE_PARTITIONS", 6)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        for q in sj.start_current_revisions(record_stream(spark, tmp + "/landing"), tmp + "/t", tmp + "/bad", tmp + "/ck"):
+            q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(tmp + "/ck/revisions/state/0") if name.isdigit()]
+    assert len(parts) == sj.STATE_PARTITIONS
+    assert [r.title for r in sj.read_revisions(spark, tmp + "/t").collect()] == ["Cat"]
+
+
 def test_change_log_compaction(spark, small, tmp):
     from ledeworks.streaming.changelog import compact
 
