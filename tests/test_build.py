@@ -186,6 +186,19 @@ def test_stream_state_does_not_follow_shuffle_partitions(spark, tmp, monkeypatch
     assert [r.title for r in sj.read_revisions(spark, tmp + "/t").collect()] == ["Cat"]
 
 
+def test_stream_reports_grow_slower_than_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = {}
+    try:
+        for partitions in (12, 120):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            with sj.bounded_state(spark):
+                parts[partitions] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts[120] ** 2 < 10 * parts[12] ** 2  # each task reports on each part
+
+
 def test_change_log_compaction(spark, small, tmp):
     from ledeworks.streaming.changelog import compact
 
