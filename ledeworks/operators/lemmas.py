@@ -14,9 +14,10 @@ same result:
   joined to the lexicon on form (Spark picks broadcast or sort-merge from the
   lexicon's size), and regrouped per token array in position order.
 
-Stop words are usually a small list, applied as an ``isin`` set inside the
-array filter after a check of its size; a larger table is applied with a join
-and a regroup.
+Stop words are usually a small list, applied inside the array filter after a
+check of its size; a larger table is applied with a join and a regroup.  The
+lemma filter also rates each different lemma of a batch once, in the same pass
+through Python as the lookup.
 """
 
 from __future__ import annotations

@@ -196,3 +196,17 @@ def test_repeated_tokens_are_looked_up_in_place(spark):
     tracemalloc.stop()
     assert found[99].as_py()[:2] == ["cat", "sat"]
     assert peak < 2e6  # one byte for each token
+
+
+def test_lemma_filter_in_place(spark):
+    rows = [(["The", "cat", "12", "é", "x2", "été"],), (None,), ([],), (["3.5", "the", None],), (["of", "\U00020000" * 3, "1e5\n"],)]
+    lemmas = spark.createDataFrame(rows, "t array<string>").coalesce(1)
+    got = [r.t for r in without_stop_words(lemmas, ["t"], ["the"]).collect()]
+    assert got == [["The", "cat", "<NUMBER>", "été"], None, [], ["<NUMBER>"], ["\U00020000" * 3]]
+
+
+def test_lemma_lookup_and_filter_share_one_pass(spark, pages, small):
+    lexicon = spark.createDataFrame([("cats", "cat")], "form string, lemma string")
+    plan = lemmatize_pages(pages, Lemmatizer(spark, lexicon), ["the"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "RLIKE(lambda" not in plan.split("ArrowEvalPython")[0]  # no pattern is matched token by token
